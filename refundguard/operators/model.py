@@ -50,7 +50,7 @@ def fit(train_rows: DataFrame, manifest: Manifest, config: ModelConfig = ModelCo
         featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT,
         maxIter=config.max_iter, maxDepth=config.max_depth, stepSize=config.step_size,
         subsamplingRate=config.subsampling_rate, maxBins=config.max_bins, seed=config.seed,
-        cacheNodeIds=True, checkpointInterval=10,
+        checkpointInterval=10,
     )
     stages = [
         input_step(manifest, config),

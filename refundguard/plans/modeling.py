@@ -21,8 +21,9 @@ from refundguard.config import COMPACT, LABEL, RISK, TRAINING, VENDOR, FeatureCo
 from refundguard.operators import encoding, evaluation, model as classifier, policy
 from refundguard.operators.encoding import Manifest
 from refundguard.plans.evaluation import labelled_vendors
+from refundguard.plans.scoring import recommend_for
 from refundguard.plans.tables import TableFolder
-from refundguard.plans.training import training_frame, write_table
+from refundguard.plans.training import scoring_frame, training_frame, write_table
 from refundguard.session import work_dir
 from refundguard.sources import sinks
 
@@ -129,29 +130,20 @@ def model_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the fitted model and of the model reloaded in a new session."""
+    """Scores of the fitted model and of the saved model reloaded in a new
+    session, side by side on every training-table row."""
     run = train(spark, data_dir)
-    before = classifier.score(run.model, run.table, "score_before")
     fresh = spark.newSession()
     model, manifest = run.saved.load(fresh)
-    reread = fresh.read.parquet(f"{run.folder}/training_table")
-    after = classifier.score(model, encoding.align_features(reread, manifest, keep=("is_test",)),
-                             "score_after")
-    # Rows are matched by position within each vendor's fan-out copies.
-    def numbered(df: DataFrame, col: str) -> DataFrame:
-        from pyspark.sql import Window
-        w = Window.partitionBy(VENDOR).orderBy(col)
-        return df.select(VENDOR, col, F.row_number().over(w).alias("_n"))
-    joined = numbered(before, "score_before").join(
-        numbered(after.select(VENDOR, "score_after"), "score_after"), [VENDOR, "_n"])
-    return joined.select(VENDOR, "score_before", "score_after")
+    table = encoding.align_features(fresh.read.parquet(f"{run.folder}/training_table"), manifest)
+    before = classifier.score(run.model, table, "score_before")
+    return classifier.score(model, before, "score_after").select(VENDOR, "score_before", "score_after")
 
 
 def predict_refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring-table row scored by the fitted classifier."""
     run = train(spark, data_dir)
     tables = TableFolder(spark, data_dir)
-    from refundguard.plans.training import scoring_frame
     rows = scoring_frame(tables.ledger(), tables.accounts(), run.manifest)
     return classifier.score(run.model, rows).select(VENDOR, RISK)
 
@@ -160,7 +152,6 @@ def score_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring job: loads the saved model and manifest, scores the ledger and
     account exports with the history, applies the collateral policy and
     writes the recommendations as CSV."""
-    from refundguard.plans.scoring import recommend_for
     run = train(spark, data_dir)
     model, manifest = run.saved.load(spark)
     return recommend_for(spark, data_dir, manifest, lambda rows: classifier.score(model, rows),
@@ -183,7 +174,3 @@ def train_and_recommend_labelled(spark: SparkSession, data_dir: str,
     path = f"{run.folder}/summary_csv"
     sinks.write_csv(out, path)
     return sinks.read_csv(spark, path, out.schema)
-
-
-def labelled_count(spark: SparkSession, data_dir: str) -> int:
-    return labelled_vendors(TableFolder(spark, data_dir).ledger()).count()
