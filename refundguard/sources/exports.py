@@ -47,20 +47,24 @@ def _fields(record: Column) -> Column:
 
 def records(files: DataFrame, number: str) -> DataFrame:
     """One row per record: ``file_name``, ``number`` (ordinal after the header,
-    from 1), ``header`` (the file's upper-cased column names) and ``fields``."""
-    exploded = files.select(
-        "file_name",
-        F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0)).alias("_i", "_record"),
+    from 1), ``header`` (the file's upper-cased column names) and ``fields``.
+
+    The header is parsed from the same row as the records, so binding fields
+    to names needs no join or shuffle.
+    """
+    header_line = F.regexp_extract(F.col("body"), r"^[^\r\n]*", 0)
+    header = F.transform(_fields(header_line), lambda h: F.upper(parsing.strip_blanks(h)))
+    # Header and record list are computed in a projection below the generator,
+    # once per file; the body is not carried into the exploded rows.
+    per_file = files.select(
+        "file_name", header.alias("header"),
+        F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0).alias("_records"),
     )
-    header = exploded.where(F.col("_i") == 0).select(
-        "file_name",
-        F.transform(_fields(F.col("_record")), lambda h: F.upper(parsing.strip_blanks(h))).alias("header"),
+    exploded = per_file.select("file_name", "header", F.posexplode("_records").alias("_i", "_record"))
+    return exploded.where(F.col("_i") > 0).select(
+        "file_name", F.col("_i").cast("int").alias(number), "header",
+        _fields(F.col("_record")).alias("fields"),
     )
-    body = exploded.where(F.col("_i") > 0).select(
-        "file_name", F.col("_i").cast("int").alias(number), _fields(F.col("_record")).alias("fields")
-    )
-    # The header side has one row per file; the join keys on file name only.
-    return body.join(header, "file_name")
 
 
 def field(name: str) -> Column:
@@ -69,42 +73,48 @@ def field(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
+def _raw_fields(recs: DataFrame, number: str, names) -> DataFrame:
+    """Record text per named column, looked up once so later parsing steps
+    refer to a column instead of repeating the lookup."""
+    return recs.select("file_name", number, *[field(n).alias(n) for n in names])
+
+
 def scan_ledger_exports(files: DataFrame) -> DataFrame:
     """Typed ledger rows of every export file, with ``line_no`` and the
     transaction time as written (``transaction_on_text``)."""
-    def text(name: str) -> Column:
-        return parsing.null_if_token(field(name))
-
-    return records(files, "line_no").select(
+    raw = _raw_fields(records(files, "line_no"), "line_no", LEDGER_HEADER)
+    texts = raw.select("file_name", "line_no",
+                       *[parsing.null_if_token(F.col(n)).alias(n) for n in LEDGER_HEADER],
+                       F.col("TRANSACTION_ON").alias("transaction_on_text"))
+    return texts.select(
         "file_name", "line_no",
-        parsing.parse_integer(text("COMPANY_ID")).alias("company_id"),
-        parsing.parse_integer(text("FF_ID")).alias("ff_id"),
-        parsing.parse_instant(text("TRANSACTION_ON")).alias("transaction_on"),
-        parsing.parse_amount(text("PAYMENT_AMOUNT")).alias("payment_amount"),
-        parsing.parse_amount(text("AMOUNT_REFUNDED")).alias("amount_refunded"),
-        parsing.parse_flag(text("IS_DISPUTE")).alias("is_dispute"),
-        field("TRANSACTION_ON").alias("transaction_on_text"),
+        parsing.parse_integer(F.col("COMPANY_ID")).alias("company_id"),
+        parsing.parse_integer(F.col("FF_ID")).alias("ff_id"),
+        parsing.parse_instant(F.col("TRANSACTION_ON")).alias("transaction_on"),
+        parsing.parse_amount(F.col("PAYMENT_AMOUNT")).alias("payment_amount"),
+        parsing.parse_amount(F.col("AMOUNT_REFUNDED")).alias("amount_refunded"),
+        parsing.parse_flag(F.col("IS_DISPUTE")).alias("is_dispute"),
+        "transaction_on_text",
     )
 
 
+_EXACT_TEXT = ("COMPANY_TYPE", "MEMBER_SEGMENT_ATV", "ADDRESS", "WEBSITE_URL")
+_NUMBERS = ("MONTHS_AGE", "NO_OF_EMPLOYEES", "GPV_2YEARS", "PROJECTS_2YEARS", "PAYMENTS_NOT_MANUAL")
+
+
 def scan_account_exports(files: DataFrame) -> DataFrame:
     """Typed account rows of every export file, with ``record_no``; text
     fields keep line breaks, blanks and case exactly."""
-    def exact(name: str) -> Column:
-        raw = field(name)
-        return F.when(~parsing.strip_blanks(raw).isin(*parsing.NULL_TOKENS) | raw.isNull(), raw)
-
-    def text(name: str) -> Column:
-        return parsing.null_if_token(field(name))
-
-    return records(files, "record_no").select(
+    raw = _raw_fields(records(files, "record_no"), "record_no", ACCOUNT_HEADER)
+    texts = raw.select("file_name", "record_no",
+                       *[parsing.null_if_token(F.col(n)).alias(n) for n in ACCOUNT_HEADER])
+    return texts.select(
         "file_name", "record_no",
-        parsing.parse_integer(text("ACCOUNT_ID")).alias("account_id"),
-        parsing.parse_integer(text("COMPANY_ID")).alias("company_id"),
-        *[exact(c).alias(c.lower()) for c in ("COMPANY_TYPE", "MEMBER_SEGMENT_ATV")],
-        *[parsing.parse_double(text(c)).alias(c.lower()) for c in
-          ("MONTHS_AGE", "NO_OF_EMPLOYEES", "GPV_2YEARS", "PROJECTS_2YEARS", "PAYMENTS_NOT_MANUAL")],
-        *[exact(c).alias(c.lower()) for c in ("ADDRESS", "WEBSITE_URL")],
+        parsing.parse_integer(F.col("ACCOUNT_ID")).alias("account_id"),
+        parsing.parse_integer(F.col("COMPANY_ID")).alias("company_id"),
+        *[F.col(c).alias(c.lower()) for c in _EXACT_TEXT[:2]],
+        *[parsing.parse_double(F.col(c)).alias(c.lower()) for c in _NUMBERS],
+        *[F.col(c).alias(c.lower()) for c in _EXACT_TEXT[2:]],
     )
 
 
