@@ -17,10 +17,13 @@ def labelled_vendors(ledger: DataFrame, config: FeatureConfig = TRAINING) -> Dat
     before the cutoff and a label after it), found without building the
     feature table: the labels, semi-joined to the vendors with history.
     """
+    # distinct() aggregates map-side first, so a vendor with a large share
+    # of the ledger is reduced before the shuffle instead of skewing the join.
     with_history = (
         timeline.history(ledger, config.cutoff)
         .where(F.col(KEY).isNotNull())
         .select(F.col(KEY).alias(VENDOR))
+        .distinct()
     )
     return timeline.refund_labels(ledger, config.cutoff).join(with_history, VENDOR, "left_semi")
 

@@ -9,7 +9,7 @@ from refundguard.config import (
     FeatureConfig, FREQUENCY_COLUMNS, LIFETIME_COLUMNS, RECENCY_COLUMNS, RECENT_COLUMNS, TRAINING,
     TRUE_WEEK_WINDOWS, VENDOR, trailing_columns,
 )
-from refundguard.operators import timeline
+from refundguard.operators import portfolio, timeline
 from refundguard.operators.features import transaction_features
 from refundguard.plans.tables import TableFolder
 
@@ -88,3 +88,8 @@ def refund_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ledger without rows that lack a transaction time."""
     return timeline.clean_transactions(TableFolder(spark, data_dir).ledger())
+
+
+def monthly_refund_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments, refunds, disputes and active vendors of the ledger."""
+    return portfolio.monthly_refund_trend(TableFolder(spark, data_dir).ledger())

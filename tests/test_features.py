@@ -17,6 +17,7 @@ ORACLE_JOBS = [
     ("scoring_snapshot", features.scoring_snapshot),
     ("trailing_slice", features.trailing_slice),
     ("refund_labels", features.refund_labels),
+    ("monthly_refund_trend", features.monthly_refund_trend),
 ]
 
 
