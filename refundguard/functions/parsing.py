@@ -22,8 +22,12 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
 
+_BLANKS = " \t\r\n\f\u000b"
+
+
 def strip_blanks(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """The text without leading and trailing blanks."""
+    return F.btrim(col, F.lit(_BLANKS))
 
 
 def is_null_token(col: Column) -> Column:

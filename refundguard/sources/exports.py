@@ -38,39 +38,41 @@ ACCOUNT_HEADER = (
 )
 
 
-def _fields(record: Column) -> Column:
-    parsed = F.from_csv(F.translate(record, _MASK_FROM, _MASK_TO), _FIELD_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[
-        F.translate(parsed[f"f{i}"], _MASK_TO, _MASK_FROM) for i in range(_MAX_FIELDS)
-    ])
+def _parse_record(record: Column) -> Column:
+    """Positional text fields of one record as a struct, line breaks masked."""
+    return F.from_csv(F.translate(record, _MASK_FROM, _MASK_TO), _FIELD_SCHEMA, _CSV_OPTIONS)
+
+
+def _field_array(parsed: Column) -> Column:
+    return F.array(*[parsed[f"f{i}"] for i in range(_MAX_FIELDS)])
 
 
 def records(files: DataFrame, number: str) -> DataFrame:
     """One row per record: ``file_name``, ``number`` (ordinal after the header,
-    from 1), ``header`` (the file's upper-cased column names) and ``fields``.
+    from 1), ``header`` (the file's upper-cased column names) and ``fields``
+    (the record's text fields by position, line breaks still masked).
 
-    The header is parsed from the same row as the records, so binding fields
-    to names needs no join or shuffle.
+    Records are parsed inside the generator's input, once per record; the
+    parsed struct leaves the generator as a column, so later filters and
+    projections refer to it instead of inlining the parse again.
     """
     header_line = F.regexp_extract(F.col("body"), r"^[^\r\n]*", 0)
-    header = F.transform(_fields(header_line), lambda h: F.upper(parsing.strip_blanks(h)))
-    # Header and record list are computed in a projection below the generator,
-    # once per file; the body is not carried into the exploded rows.
-    per_file = files.select(
-        "file_name", header.alias("header"),
-        F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0).alias("_records"),
-    )
-    exploded = per_file.select("file_name", "header", F.posexplode("_records").alias("_i", "_record"))
+    header = F.transform(_field_array(_parse_record(header_line)),
+                         lambda h: F.upper(parsing.strip_blanks(h)))
+    parsed = F.transform(F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0), _parse_record)
+    per_file = files.select("file_name", header.alias("header"), parsed.alias("_records"))
+    exploded = per_file.select("file_name", "header", F.posexplode("_records").alias("_i", "_parsed"))
     return exploded.where(F.col("_i") > 0).select(
         "file_name", F.col("_i").cast("int").alias(number), "header",
-        _fields(F.col("_record")).alias("fields"),
+        _field_array(F.col("_parsed")).alias("fields"),
     )
 
 
 def field(name: str) -> Column:
     """Raw text of the column ``name`` of a record, null when the file lacks it."""
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
+    value = F.get(F.col("fields"), (pos - 1).cast("int"))
+    return F.when(pos > 0, F.translate(value, _MASK_TO, _MASK_FROM))
 
 
 def _raw_fields(recs: DataFrame, number: str, names) -> DataFrame:
