@@ -36,9 +36,10 @@ FREQUENCY_COLUMNS = ("total_txns", "txn_period_days", "txns_per_month")
 RECENT_COLUMNS = ("recent_txns", "recent_total_paid", "recent_refunds", "recent_refund_ratio")
 TRAILING_SUFFIXES = ("txn_count", "total_paid", "total_refunds", "total_disputes")
 
-# Trailing windows as the original feature code computes them: the window
-# named 7 subtracts 30 days, so its columns repeat those of the 30-day window.
-# Order is the column order of the feature table.
+# Trailing windows of the established feature set: the window named 7
+# subtracts 30 days, so its columns repeat those of the 30-day window. Kept so
+# feature tables and models stay comparable across runs; order is the column
+# order of the feature table.
 LEGACY_WINDOWS = (("30", 30), ("90", 90), ("120", 120), ("7", 30))
 # The same windows with the 7-day window spanning a true week.
 TRUE_WEEK_WINDOWS = (("30", 30), ("90", 90), ("120", 120), ("7", 7))

@@ -39,7 +39,7 @@ def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing-window counts and sums as the original features define them
+    """Trailing-window counts and sums of the established feature set
     (the window named 7 spans 30 days)."""
     return _features(spark, data_dir).select(VENDOR, *trailing_columns(TRAINING.windows))
 
