@@ -74,9 +74,12 @@ def _train(spark: SparkSession, data_dir: str, features: FeatureConfig,
     table = write_table(
         labelled.join(split.select(VENDOR, "is_test"), VENDOR), f"{folder}/training_table"
     )
-    train_rows = classifier.with_weights(
-        table.where(~F.col("is_test")), weights.select("pos_weight").scalar()
-    )
+    # One scalar reaches the driver; MLlib reads its input several times and
+    # a literal weight keeps each pass from recomputing the split.
+    pos_weight = weights.select("pos_weight").first()[0]
+    if pos_weight is None:
+        raise ValueError("the training part has no positive vendor")
+    train_rows = classifier.with_weights(table.where(~F.col("is_test")), pos_weight)
     fitted = classifier.fit(train_rows, manifest, config)
     saved = classifier.SavedModel(f"{folder}/saved")
     saved.save(spark, fitted, manifest)
@@ -86,8 +89,12 @@ def _train(spark: SparkSession, data_dir: str, features: FeatureConfig,
 
 
 def _report(run: TrainedRun) -> None:
-    """Writes the holdout confusion matrix, class report, ROC AUC and sweep."""
-    holdout = classifier.score(run.model, run.holdout())
+    """Writes the holdout confusion matrix, class report, ROC AUC and sweep.
+
+    The holdout is scored once and checkpointed; the four reports read it.
+    """
+    holdout = classifier.score(run.model, run.holdout()).select(VENDOR, LABEL, RISK) \
+        .checkpoint(eager=True)
     cells = evaluation.confusion_matrix(holdout, RISK)
     reports = {
         "confusion_matrix": cells,
