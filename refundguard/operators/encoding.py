@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refundguard.session import claim_output
 from refundguard.config import (
     ACCOUNT_NUMERICS, CATEGORY_FIELDS, DEFAULT_LIMITS, EMPLOYEES, LABEL, SEGMENT_FIELD,
     TYPE_FIELD, VENDOR, VocabularyLimits,
@@ -230,6 +231,7 @@ class Manifest:
         return spark.createDataFrame(list(self.rows), MANIFEST_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        claim_output(spark, path)
         self.frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
 
     @staticmethod

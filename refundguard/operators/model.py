@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from refundguard.config import LABEL, RISK, ModelConfig
 from refundguard.operators.encoding import Manifest, quoted
+from refundguard.session import claim_output
 
 WEIGHT = "_weight"
 FEATURES = "_features"
@@ -75,6 +76,7 @@ class SavedModel:
     path: str
 
     def save(self, spark: SparkSession, model: PipelineModel, manifest: Manifest) -> None:
+        claim_output(spark, self.path)
         model.write().overwrite().save(f"{self.path}/model")
         manifest.save(spark, f"{self.path}/manifest")
 

@@ -21,7 +21,7 @@ from refundguard.operators import encoding, timeline
 from refundguard.operators.encoding import Manifest, Vocabulary
 from refundguard.operators.features import scoring_features, transaction_features
 from refundguard.plans.tables import TableFolder
-from refundguard.session import work_dir
+from refundguard.session import claim_output, work_dir
 
 
 # ------------------------------------------------------------ composition
@@ -56,6 +56,7 @@ def scoring_frame(ledger: DataFrame, accounts: DataFrame, manifest: Manifest,
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, lineage cut."""
+    claim_output(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

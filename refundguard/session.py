@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Output folders created by this process; only these may be replaced.
+_CREATED: set[str] = set()
+_LOCK = threading.Lock()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -36,7 +41,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    with _LOCK:
+        _CREATED.add(folder)
+    return folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Allow a write that replaces ``path`` only when this process created it.
+
+    A new path is claimed on first use, so a job may rewrite its own output;
+    an existing folder from elsewhere is never replaced.
+    """
+    norm = path.rstrip("/")
+    with _LOCK:
+        if any(norm == c or norm.startswith(c + "/") for c in _CREATED):
+            return
+        if path_exists(spark, norm):
+            raise FileExistsError(f"{path} exists and was not written by this job; choose a new folder")
+        _CREATED.add(norm)
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:

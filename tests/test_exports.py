@@ -146,3 +146,29 @@ def test_union_keeps_everything(spark, sf001):
     n_exp = ingest.clean_transactions(spark, sf001).count()
     counts = {r.source: r["count"] for r in union.groupBy("source").count().collect()}
     assert counts == {"history": n_hist, "export": n_exp}
+
+
+def test_interrupted_load_is_redone_once(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/ledger_files.parquet")
+    clean = work_dir(spark, "test_ingest_clean")
+    ingest.ingest_ledger_batch(files, clean)
+    # A load that stopped after writing part of the ledger and no log entry.
+    broken = work_dir(spark, "test_ingest_broken")
+    partial = ingest.read_ledger_table(spark, clean).limit(100)
+    ingest._replace_file_partitions(partial.select("line_no", *ingest.LEDGER_COLUMNS, "file_name"),
+                                    f"{broken}/{ingest.LEDGER_TABLE}")
+    ingest.ingest_ledger_batch(files, broken)
+    a, b = ingest.read_ledger_table(spark, clean), ingest.read_ledger_table(spark, broken)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    qa, qb = ingest.read_quarantine(spark, clean), ingest.read_quarantine(spark, broken)
+    assert qa.exceptAll(qb).count() == 0 and qb.exceptAll(qa).count() == 0
+
+
+def test_foreign_output_is_never_replaced(spark, tmp_path):
+    from refundguard.sources import sinks
+    existing = tmp_path / "theirs"
+    existing.mkdir()
+    (existing / "keep.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        sinks.write_csv(spark.range(3), str(existing))
+    assert (existing / "keep.txt").read_text() == "not ours"
