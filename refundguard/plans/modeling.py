@@ -70,7 +70,8 @@ def _train(spark: SparkSession, data_dir: str, features: FeatureConfig,
 
     split = evaluation.stratified_split(labelled_vendors(ledger, features), config.test_share, config.seed)
     weights = evaluation.class_weights(split, config.weight_damping)
-    labelled = training_frame(ledger, accounts, vocab, features)
+    # The raw categories ride along in hidden columns for the peer fallback.
+    labelled = training_frame(ledger, accounts, vocab, features, peer_columns=True)
     table = write_table(
         labelled.join(split.select(VENDOR, "is_test"), VENDOR), f"{folder}/training_table"
     )
@@ -170,11 +171,7 @@ def train_and_recommend_labelled(spark: SparkSession, data_dir: str,
     """One-shot job on the compact features: train, evaluate with a sweep,
     then recommend collateral for every labelled row and write a summary."""
     run = train(spark, data_dir, COMPACT)
-    rows = TableFolder(spark, data_dir)
-    accounts = rows.accounts()
-    labelled = training_frame(rows.ledger(), accounts, run.manifest.vocabulary(), COMPACT,
-                              peer_columns=True)
-    scored = classifier.score(run.model, labelled).checkpoint(eager=True)
+    scored = classifier.score(run.model, run.table).checkpoint(eager=True)
     recs = policy.recommend_collateral(
         policy.with_historical_rate(scored, run.manifest.vocabulary(), policy_config), policy_config)
     out = recs.select(VENDOR, RISK, "recommended_collateral_pct")
