@@ -10,6 +10,7 @@ so the evaluation and scoring jobs do not refit it.
 
 from __future__ import annotations
 
+import logging
 import threading
 from dataclasses import dataclass
 
@@ -45,6 +46,7 @@ class TrainedRun:
         return classifier.score(self.model, self.table)
 
 
+_LOG = logging.getLogger("refundguard.training")
 _RUNS: dict[tuple, TrainedRun] = {}
 _LOCK = threading.Lock()
 
@@ -104,7 +106,11 @@ def _report(run: TrainedRun) -> None:
         "threshold_sweep": evaluation.threshold_sweep(holdout, RISK),
     }
     for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{run.folder}/reports/{name}")
+        path = f"{run.folder}/reports/{name}"
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        # Each report has at most nine rows.
+        rows = run.table.sparkSession.read.parquet(path).collect()
+        _LOG.info("holdout %s: %s", name, [r.asDict() for r in rows])
 
 
 def read_report(run: TrainedRun, name: str) -> DataFrame:
@@ -131,6 +137,12 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.holdout_metrics(classifier.score(run.model, run.holdout()), RISK)
 
 
+def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered feature manifest saved beside the fitted model, as reloaded."""
+    run = train(spark, data_dir)
+    return Manifest.load(spark, f"{run.saved.path}/manifest").frame(spark)
+
+
 def model_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout precision, recall and F1 at thresholds 0.1 to 0.9."""
     run = train(spark, data_dir)
