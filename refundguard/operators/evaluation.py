@@ -8,6 +8,7 @@ totals that is bounded by the bucket count, not by the data.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,22 +137,23 @@ def _class_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, score: str, label: str = LABEL, buckets: int = 4096) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str, label: str = LABEL, buckets: int = 1024) -> DataFrame:
     """Exact area under the ROC curve, ties counted half: one row
     (n_pos, n_neg, roc_auc), null AUC when a class is empty.
 
     Rows are first reduced to one per distinct score. Each positive score
-    needs the number of negatives below it: distinct scores are split into
-    equal-width score ranges, the negatives of earlier ranges come from a
-    small table of range totals, and the running sum inside a range is a
-    window over that range only.
+    needs the number of negatives below it. Distinct scores are cut into
+    ``buckets`` ranges of about equal size at sampled quantiles (a bounded
+    list of cut points, assigned by binary search), so crowded scores cannot
+    overload one range; the negatives of earlier ranges come from a small
+    table of range totals, and the running sum inside a range is a window
+    over that range only.
     """
     g = _class_counts(scored, score, label)
-    lo = g.select(F.min("_s")).scalar()
-    hi = g.select(F.max("_s")).scalar()
-    width = F.when(hi > lo, (hi - lo) / F.lit(buckets))
-    b = F.coalesce(F.least(F.floor((F.col("_s") - lo) / width), F.lit(buckets - 1)), F.lit(0))
-    g = g.withColumn("_b", b.cast("int"))
+    cuts = sorted(set(g.approxQuantile("_s", [k / buckets for k in range(1, buckets)], 0.1 / buckets)))
+    splits = [float("-inf"), *cuts, float("inf")]
+    g = Bucketizer(splits=splits, inputCol="_s", outputCol="_bd").transform(g) \
+        .withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
     totals = g.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_off"))

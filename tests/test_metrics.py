@@ -53,6 +53,7 @@ def test_auc_matches_brute_force(spark, seed):
     pairs = [(int(y), s) for _, y, s in data]
     df = spark.createDataFrame([(i, int(y), s) for i, y, s in data], "COMPANY_ID long, refund_flag int, score double")
     exact = evaluation.roc_auc(df.repartition(5), "score", buckets=16).first().roc_auc
+    assert exact == pytest.approx(evaluation.roc_auc(df, "score").first().roc_auc, abs=1e-12)
     assert exact == pytest.approx(_brute_auc(pairs), abs=1e-12)
     approx = evaluation.approx_roc_auc(df, "score").first().roc_auc
     assert abs(approx - exact) <= 0.005
@@ -93,3 +94,19 @@ def test_class_weights(spark):
                                   "COMPANY_ID long, refund_flag int, is_test boolean")
     row = evaluation.class_weights(split).first()
     assert (row.n_train_pos, row.n_train_neg, row.pos_weight) == (1, 2, pytest.approx(1.6))
+
+
+def test_auc_with_crowded_scores(spark):
+    # Almost all scores in a tiny range next to one far outlier.
+    rng = random.Random(5)
+    data = [(i, int(rng.random() < 0.4), 0.5 + rng.random() * 1e-6) for i in range(2000)]
+    data.append((9999, 0, 1000.0))
+    df = spark.createDataFrame(data, "COMPANY_ID long, refund_flag int, score double")
+    got = evaluation.roc_auc(df, "score", buckets=32).first().roc_auc
+    assert got == pytest.approx(_brute_auc([(y, s) for _, y, s in data]), abs=1e-12)
+
+
+def test_auc_single_score(spark):
+    df = spark.createDataFrame([(1, 1, 0.5), (2, 0, 0.5), (3, 0, 0.5)],
+                               "COMPANY_ID long, refund_flag int, score double")
+    assert evaluation.roc_auc(df, "score").first().roc_auc == pytest.approx(0.5)
