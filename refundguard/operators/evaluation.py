@@ -176,16 +176,20 @@ def _auc_row(contrib: DataFrame) -> DataFrame:
 
 
 def approx_roc_auc(scored: DataFrame, score: str, label: str = LABEL,
-                   bins: int = 100_000) -> DataFrame:
-    """ROC AUC from a fixed score histogram: one aggregation into at most
-    ``bins`` equal-width bins, pairs within a bin counted half. The error is
-    at most half the share of positive-negative pairs that share a bin."""
+                   bins: int = 2000) -> DataFrame:
+    """ROC AUC from a score histogram in one aggregation.
+
+    Bins are cut at sampled quantiles of the scores (a mergeable sketch, one
+    pass), so each holds about 1 / ``bins`` of the rows; pairs within a bin
+    are counted half, which bounds the error by about 1 / (2 ``bins``)
+    whatever the score distribution. Equal scores are exact ties either way.
+    """
     rows = scored.where(F.col(score).isNotNull())
-    lo = rows.select(F.min(score)).scalar()
-    hi = rows.select(F.max(score)).scalar()
-    width = F.when(hi > lo, (hi - lo) / F.lit(bins))
-    b = F.coalesce(F.least(F.floor((F.col(score) - lo) / width), F.lit(bins - 1)), F.lit(0))
-    hist = rows.groupBy(b.cast("int").alias("_b")).agg(
+    cuts = sorted(set(rows.approxQuantile(score, [k / bins for k in range(1, bins)], 0.1 / bins)))
+    splits = [float("-inf"), *cuts, float("inf")]
+    binned = Bucketizer(splits=splits, inputCol=score, outputCol="_bd").transform(
+        rows.select(F.col(score).cast("double").alias(score), label))
+    hist = binned.groupBy(F.col("_bd").cast("int").alias("_b")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
     # The histogram has at most ``bins`` rows, so one ordered window over it is bounded.

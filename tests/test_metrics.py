@@ -110,3 +110,13 @@ def test_auc_single_score(spark):
     df = spark.createDataFrame([(1, 1, 0.5), (2, 0, 0.5), (3, 0, 0.5)],
                                "COMPANY_ID long, refund_flag int, score double")
     assert evaluation.roc_auc(df, "score").first().roc_auc == pytest.approx(0.5)
+
+
+def test_approx_auc_with_crowded_scores(spark):
+    rng = random.Random(9)
+    data = [(i, int(rng.random() < 0.5), 0.3 + rng.random() * 1e-7 + (0.2 if i % 3 == 0 else 0)) for i in range(3000)]
+    data = [(i, int(y or (s > 0.4 and rng.random() < 0.3)), s) for i, y, s in data]
+    data.append((99999, 0, 50.0))
+    df = spark.createDataFrame(data, "COMPANY_ID long, refund_flag int, score double")
+    approx = evaluation.approx_roc_auc(df, "score").first().roc_auc
+    assert abs(approx - _brute_auc([(y, s) for _, y, s in data])) <= 0.005
