@@ -131,6 +131,17 @@ def classification_report(cells: DataFrame) -> DataFrame:
     return rows.select("label", "precision", "recall", "f1_score", F.col("support").cast("bigint"))
 
 
+def _quantile_buckets(df: DataFrame, col: str, buckets: int, out: str) -> DataFrame:
+    """``out``: index of the range of ``col`` between sampled quantile cuts,
+    about ``buckets`` ranges of equal size, found by binary search."""
+    cuts = sorted(set(df.approxQuantile(col, [k / buckets for k in range(1, buckets)], 0.1 / buckets)))
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *cuts, float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol=col, outputCol="_bucket").transform(df)
+    return ranged.withColumn(out, F.col("_bucket").cast("int")).drop("_bucket")
+
+
 def _class_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     return scored.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
@@ -149,11 +160,7 @@ def roc_auc(scored: DataFrame, score: str, label: str = LABEL, buckets: int = 10
     table of range totals, and the running sum inside a range is a window
     over that range only.
     """
-    g = _class_counts(scored, score, label)
-    cuts = sorted(set(g.approxQuantile("_s", [k / buckets for k in range(1, buckets)], 0.1 / buckets)))
-    splits = [float("-inf"), *cuts, float("inf")]
-    g = Bucketizer(splits=splits, inputCol="_s", outputCol="_bd").transform(g) \
-        .withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
+    g = _quantile_buckets(_class_counts(scored, score, label), "_s", buckets, "_b")
     totals = g.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_off"))
@@ -184,12 +191,8 @@ def approx_roc_auc(scored: DataFrame, score: str, label: str = LABEL,
     are counted half, which bounds the error by about 1 / (2 ``bins``)
     whatever the score distribution. Equal scores are exact ties either way.
     """
-    rows = scored.where(F.col(score).isNotNull())
-    cuts = sorted(set(rows.approxQuantile(score, [k / bins for k in range(1, bins)], 0.1 / bins)))
-    splits = [float("-inf"), *cuts, float("inf")]
-    binned = Bucketizer(splits=splits, inputCol=score, outputCol="_bd").transform(
-        rows.select(F.col(score).cast("double").alias(score), label))
-    hist = binned.groupBy(F.col("_bd").cast("int").alias("_b")).agg(
+    rows = scored.where(F.col(score).isNotNull()).select(F.col(score).cast("double").alias(score), label)
+    hist = _quantile_buckets(rows, score, bins, "_b").groupBy("_b").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
     # The histogram has at most ``bins`` rows, so one ordered window over it is bounded.
