@@ -99,7 +99,7 @@ def _stream_ledger(spark: SparkSession, data_dir: str, updates, columns, name: s
 
     def start():
         return changelog.start(updates(file_stream(spark, source, schema, max_files=1)),
-                               f"{folder}/changes", f"{folder}/_checkpoint")
+                               f"{folder}/changes", f"{folder}/_checkpoint", VENDOR, columns)
     _run_twice(start)
     return changelog.current(spark, f"{folder}/changes", VENDOR, columns)
 

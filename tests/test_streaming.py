@@ -23,13 +23,16 @@ def test_lifetime_and_labels_survive_restarts(spark, odd):
         part.write.mode("overwrite").parquet(f"{source}/batch{i}")
         for updates, out in ((jobs.lifetime_updates, lifetime), (jobs.label_updates, labels)):
             stream = spark.readStream.schema(ledger.schema).option("recursiveFileLookup", "true").parquet(source)
-            changelog.start(updates(stream), f"{out}/changes", f"{out}/_checkpoint").awaitTermination()
+            cols = ["COMPANY_ID", *LIFETIME_COLUMNS] if out == lifetime else ["COMPANY_ID", "refund_flag"]
+            changelog.start(updates(stream), f"{out}/changes", f"{out}/_checkpoint", "COMPANY_ID", cols,
+                            compact_every=2).awaitTermination()
     arrived = arrivals[0]
     for p in arrivals[1:]:
         arrived = arrived.unionByName(p)
     expected = transaction_features(arrived, FeatureConfig(windows=None)).select("COMPANY_ID", *LIFETIME_COLUMNS)
     got = changelog.current(spark, f"{lifetime}/changes", "COMPANY_ID", ["COMPANY_ID", *LIFETIME_COLUMNS])
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert changelog.latest_snapshot(spark, f"{lifetime}/changes") is not None
     expected_labels = timeline.refund_labels(arrived, FeatureConfig().cutoff)
     got_labels = changelog.current(spark, f"{labels}/changes", "COMPANY_ID", ["COMPANY_ID", "refund_flag"])
     assert got_labels.exceptAll(expected_labels).count() == 0
