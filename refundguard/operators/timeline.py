@@ -19,10 +19,14 @@ Instant = dt.datetime | dt.date | str | Column
 
 
 def instant(value: Instant) -> Column:
-    """A zone-less timestamp column from a Python value or an existing column."""
+    """A zone-less timestamp column from a Python value or an existing column.
+
+    Built from ISO text, so neither the Python process's zone nor the
+    session zone shifts it.
+    """
     if isinstance(value, Column):
         return value
-    return F.lit(ts(value)).cast("timestamp_ntz")
+    return F.lit(ts(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_before(anchor: Column, days: int) -> Column:

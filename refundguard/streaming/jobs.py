@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from refundguard.config import DISPUTE, FF_ID, KEY, LABEL, LIFETIME_COLUMNS, PAID, REFUNDED, TRAINING, TS, VENDOR
 from refundguard.functions.arithmetic import guarded_ratio, money
+from refundguard.operators.timeline import instant
 from refundguard.plans.ingest import ingest_ledger_batch, read_ledger_table
 from refundguard.plans.tables import TableFolder
 from refundguard.session import work_dir
@@ -48,7 +49,7 @@ def run_ledger_ingest(spark: SparkSession, source: str, warehouse: str) -> None:
 def lifetime_updates(ledger_stream: DataFrame, cutoff=TRAINING.cutoff) -> DataFrame:
     """Running lifetime features per vendor over a ledger stream."""
     rows = typed(ledger_stream, LEDGER_TYPES).where(
-        (F.col(TS) < F.lit(cutoff).cast("timestamp_ntz")) & F.col(KEY).isNotNull())
+        (F.col(TS) < instant(cutoff)) & F.col(KEY).isNotNull())
     agg = rows.groupBy(F.col(KEY).alias(VENDOR)).agg(
         F.count(FF_ID).alias("num_transactions"),
         F.sum(PAID).alias("_paid"), F.count(PAID).alias("_n_paid"), F.max(PAID).alias("_max_paid"),
@@ -71,7 +72,7 @@ def lifetime_updates(ledger_stream: DataFrame, cutoff=TRAINING.cutoff) -> DataFr
 def label_updates(ledger_stream: DataFrame, cutoff=TRAINING.cutoff) -> DataFrame:
     """Running refund label per vendor active at or after the cutoff."""
     rows = typed(ledger_stream, LEDGER_TYPES).where(
-        (F.col(TS) >= F.lit(cutoff).cast("timestamp_ntz")) & F.col(KEY).isNotNull())
+        (F.col(TS) >= instant(cutoff)) & F.col(KEY).isNotNull())
     return rows.groupBy(F.col(KEY).alias(VENDOR)).agg(
         (F.coalesce(F.sum(REFUNDED), F.lit(0)) > 0).cast("int").alias(LABEL))
 

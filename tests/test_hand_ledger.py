@@ -95,3 +95,31 @@ def test_one_shuffle_for_all_families(spark):
     plan = transaction_features(hand_ledger(spark), DEFAULTS)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_elapsed_days_ignore_session_zone(spark):
+    from pyspark.sql import functions as F
+    from refundguard.functions.arithmetic import elapsed_days
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql(
+            "SELECT timestamp_ntz'2024-03-09 00:30:00' a, timestamp_ntz'2024-03-11 00:00:00' b, "
+            "timestamp_ntz'2024-11-02 23:30:00' c, timestamp_ntz'2024-11-03 23:30:00' d"
+        ).select(elapsed_days(F.col("b"), F.col("a")).alias("spring"),
+                 elapsed_days(F.col("d"), F.col("c")).alias("autumn")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # Zone-less times: 47.5 and exactly 24 wall-clock hours, whatever the zone.
+    assert (row.spring, row.autumn) == (1, 1)
+
+
+def test_cutoff_literal_ignores_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = {r.COMPANY_ID: r.num_transactions
+                for r in transaction_features(hand_ledger(spark), DEFAULTS).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows == {1: 3, 2: 0, 3: 1}
