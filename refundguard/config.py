@@ -75,6 +75,11 @@ class FeatureConfig:
     recent_days: int = 90
     windows: tuple[tuple[str, int], ...] | None = LEGACY_WINDOWS
 
+    def __post_init__(self):
+        # Accept dates and ISO text as well as datetimes.
+        object.__setattr__(self, "cutoff", ts(self.cutoff))
+        object.__setattr__(self, "reference_date", ts(self.reference_date))
+
     def feature_columns(self) -> tuple[str, ...]:
         cols = LIFETIME_COLUMNS + RECENCY_COLUMNS + FREQUENCY_COLUMNS + RECENT_COLUMNS
         if self.windows:

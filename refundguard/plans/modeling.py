@@ -64,8 +64,15 @@ def train(spark: SparkSession, data_dir: str, features: FeatureConfig = TRAINING
 def _train(spark: SparkSession, data_dir: str, features: FeatureConfig,
            config: ModelConfig) -> TrainedRun:
     tables = TableFolder(spark, data_dir)
-    ledger, accounts = tables.ledger(), tables.accounts()
-    folder = work_dir(spark, "refund_model")
+    return train_on(tables.ledger(), tables.accounts(), work_dir(spark, "refund_model"),
+                    features, config)
+
+
+def train_on(ledger: DataFrame, accounts: DataFrame, folder: str,
+             features: FeatureConfig = TRAINING, config: ModelConfig = ModelConfig()) -> TrainedRun:
+    """Train, evaluate and save the refund classifier from ledger and account
+    DataFrames; everything the run writes goes under ``folder``."""
+    spark = ledger.sparkSession
     vocab = encoding.fit_vocabulary(accounts)
     manifest = Manifest.build(features.feature_columns(), vocab)
     manifest.save(spark, f"{folder}/manifest")

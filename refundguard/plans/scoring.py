@@ -16,23 +16,32 @@ from refundguard.plans.training import scoring_frame
 from refundguard.sources import sinks
 
 
-def recommend_for(spark: SparkSession, data_dir: str, manifest: Manifest,
-                  risk: Callable[[DataFrame], DataFrame], output: str | None = None,
-                  policy_config: PolicyConfig = PolicyConfig()) -> DataFrame:
-    """Recommendations for every vendor of the combined ledger.
-
-    Features are anchored at the combined ledger's latest instant, encoded
-    with the manifest's vocabulary and aligned to it; ``risk`` adds the
-    ``predicted_refund_risk`` column; peers use the manifest's vocabulary.
-    With ``output`` the result is written there as CSV and read back.
+def recommend(ledger: DataFrame, accounts: DataFrame, manifest: Manifest,
+              risk: Callable[[DataFrame], DataFrame],
+              policy_config: PolicyConfig = PolicyConfig()) -> DataFrame:
+    """Recommendations for every vendor with history in ``ledger``.
+
+    Features are anchored at the ledger's latest instant, encoded with the
+    manifest's vocabulary and aligned to it; ``risk`` adds the
+    ``predicted_refund_risk`` column (a fitted model, or any other score);
+    peers use the manifest's vocabulary. The aligned rows are checkpointed
+    because the peer means and the rows read them several times.
     """
     vocab = manifest.vocabulary()
-    rows = scoring_frame(combined_ledger(spark, data_dir), combined_accounts(spark, data_dir),
-                         manifest, TRAINING, peer_columns=True).checkpoint(eager=True)
-    scored = risk(rows)
-    recs = policy.recommend_collateral(policy.with_historical_rate(scored, vocab, policy_config),
+    rows = scoring_frame(ledger, accounts, manifest, TRAINING, peer_columns=True).checkpoint(eager=True)
+    recs = policy.recommend_collateral(policy.with_historical_rate(risk(rows), vocab, policy_config),
                                        policy_config)
-    out = recs.select(*[F.col(encoding.quoted(c)) for c in manifest.names], RISK, COLLATERAL)
+    return recs.select(*[F.col(encoding.quoted(c)) for c in manifest.names], RISK, COLLATERAL)
+
+
+def recommend_for(spark: SparkSession, data_dir: str, manifest: Manifest,
+                  risk: Callable[[DataFrame], DataFrame], output: str | None = None,
+                  policy_config: PolicyConfig = PolicyConfig()) -> DataFrame:
+    """``recommend`` over the ledger history plus its accepted exports and the
+    account table plus its exported records. With ``output`` the result is
+    written there as CSV and read back."""
+    out = recommend(combined_ledger(spark, data_dir), combined_accounts(spark, data_dir),
+                    manifest, risk, policy_config)
     if output is None:
         return out
     sinks.write_csv(out, output)

@@ -44,3 +44,18 @@ def test_same_seed_same_scores(spark, sf001, run):
     again = modeling._train(spark, sf001, modeling.TRAINING, QUICK)
     both = classifier.score(again.model, classifier.score(run.model, run.table, "a"), "b")
     assert both.where("a != b").count() == 0
+
+
+@pytest.mark.slow
+def test_recommend_from_dataframes(spark, sf001, run):
+    from refundguard.plans import scoring
+    from refundguard.plans.tables import TableFolder
+    tables = TableFolder(spark, sf001)
+    recs = scoring.recommend(tables.ledger(), tables.accounts(), run.manifest,
+                             lambda rows: classifier.score(run.model, rows))
+    assert recs.columns == run.manifest.names + ["predicted_refund_risk", "recommended_collateral_pct"]
+    grid = {round(0.05 * k, 2) for k in range(1, 11)}
+    levels = {r[0] for r in recs.select("recommended_collateral_pct").distinct().collect()}
+    assert levels <= grid
+    bounds = recs.agg(F.min("predicted_refund_risk"), F.max("predicted_refund_risk")).first()
+    assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
