@@ -46,7 +46,8 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, columns: list[str] | Non
     cols, expected = duckdb_rows(data_dir, sql)
     got_cols = columns or spark_df.columns
     assert [c for c in got_cols] == cols, (got_cols, cols)
-    got = [tuple(_norm(v) for v in r) for r in spark_df.select(*got_cols).collect()]
+    quoted = ["`" + c.replace("`", "``") + "`" for c in got_cols]
+    got = [tuple(_norm(v) for v in r) for r in spark_df.select(*quoted).collect()]
     exp = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(exp), (len(got), len(exp))
     got.sort(key=_key)
