@@ -55,3 +55,23 @@ def test_training_table_matches_generated_sql(spark, request, folder):
              lab.refund_flag
       FROM f LEFT JOIN a ON a.company_id = f.COMPANY_ID JOIN lab ON lab.COMPANY_ID = f.COMPANY_ID"""
     assert_same_rows(training.training_table(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scoring_table_matches_generated_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    entries = _vocabulary_sql(data_dir)
+    latest = "(SELECT max(transaction_on) FROM payments)"
+    features = "\n".join(l for l in statement("transaction_features").splitlines() if not l.startswith("--"))
+    features = features.replace("TIMESTAMP '2024-01-01 00:00:00'", latest) \
+        .replace("TIMESTAMP '2024-12-01 00:00:00'", latest)
+    names = ", ".join('a."' + e[3].replace('"', '""') + '"' for e in entries)
+    sql = f"""
+      WITH f AS ({features}),
+      a AS (SELECT company_id, months_age AS MONTHS_AGE, gpv_2years AS GPV_2YEARS,
+                   projects_2years AS PROJECTS_2YEARS, payments_not_manual AS PAYMENTS_NOT_MANUAL,
+                   {_indicator_sql(entries)}
+            FROM vendor_accounts WHERE company_id IS NOT NULL)
+      SELECT f.*, a.MONTHS_AGE, a.GPV_2YEARS, a.PROJECTS_2YEARS, a.PAYMENTS_NOT_MANUAL, {names}
+      FROM f LEFT JOIN a ON a.company_id = f.COMPANY_ID"""
+    assert_same_rows(training.scoring_table(spark, data_dir), data_dir, sql)
