@@ -37,3 +37,28 @@ def monthly_refund_trend(ledger: DataFrame) -> DataFrame:
         "n_disputes", (F.col("n_disputes") / F.col("n_payments")).alias("dispute_rate"),
         "active_vendors",
     )
+
+
+def vendor_refund_history(ledger: DataFrame) -> DataFrame:
+    """Per vendor and calendar month with a timed payment: payments, paid and
+    refunded amounts, refund rate and disputes — the history a reviewer reads
+    next to a vendor's recommended collateral.
+
+    One aggregation on (vendor, month); partial sums are combined map-side, so
+    a vendor with a large share of the ledger adds one row per month to the
+    shuffle per input partition, not its payments.
+    """
+    month = F.trunc(F.col(TS).cast("date"), "month").alias("month")
+    grouped = (
+        ledger.where(F.col(TS).isNotNull() & F.col(KEY).isNotNull())
+        .groupBy(F.col(KEY).alias("COMPANY_ID"), month)
+        .agg(F.count("*").alias("n_payments"), F.sum(PAID).alias("paid"),
+             F.sum(REFUNDED).alias("refunded"), F.sum(DISPUTE).alias("disputes"))
+    )
+    paid = money(F.coalesce(F.col("paid"), F.lit(0)))
+    refunded = money(F.coalesce(F.col("refunded"), F.lit(0)))
+    return grouped.select(
+        "COMPANY_ID", "month", "n_payments", paid.alias("total_paid"),
+        refunded.alias("total_refunded"), guarded_ratio(refunded, paid).alias("refund_rate"),
+        F.coalesce(F.col("disputes"), F.lit(0)).cast("bigint").alias("n_disputes"),
+    )

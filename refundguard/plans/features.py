@@ -93,3 +93,8 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_refund_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payments, refunds, disputes and active vendors of the ledger."""
     return portfolio.monthly_refund_trend(TableFolder(spark, data_dir).ledger())
+
+
+def vendor_refund_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments, refunds and disputes of every vendor."""
+    return portfolio.vendor_refund_history(TableFolder(spark, data_dir).ledger())

@@ -18,6 +18,7 @@ ORACLE_JOBS = [
     ("trailing_slice", features.trailing_slice),
     ("refund_labels", features.refund_labels),
     ("monthly_refund_trend", features.monthly_refund_trend),
+    ("vendor_refund_history", features.vendor_refund_history),
 ]
 
 
