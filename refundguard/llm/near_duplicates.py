@@ -162,36 +162,55 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = texts.join(saved(spark, ids, "near-compared"), "id", "left_semi")
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b") \
         .mapInArrow(_similar_pairs, "a long, b long")
 
 
-def _links(spark: SparkSession, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified pairs ``a, b`` among the ``key, id`` members of the buckets.
+def _linked_classes(spark: SparkSession, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, class_id`` of the linked documents among the ``key, id`` members
+    of the buckets.
 
     In a bucket of up to ``SMALL_BUCKET`` members every pair is compared. In a
-    larger one all members are compared with two leaders; those unlike both
-    form a bucket of their own and go round again, until none are left.
+    larger one all members are compared with two leaders: the one that meets
+    most others over all buckets, which tends to be the text the others derive
+    from, and one by hash. Members that end in the class of a leader are done;
+    the others meet again in narrower buckets, of one more equal band each, and
+    so on until none are left.
     """
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    met = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("met"))
+    members = saved(spark, members.join(met, "id").withColumn("last", F.col("key")), "near-members")
+    bands = members.select("id", F.col("key").alias("band"))
     links = None
     while True:
-        leader = lambda n: F.min(F.struct(F.xxhash64("id", F.lit(n)), "id"))["id"].alias(f"leader{n}")
-        sizes = members.groupBy("key").agg(F.count("*").alias("n"), leader(1), leader(2)).where("n > 1")
-        shared = saved(spark, members.join(sizes, "key"), "near-buckets")
+        order = F.xxhash64("id")
+        leaders = members.groupBy("key").agg(
+            F.count("*").alias("n"), F.max(F.struct("met", order, "id"))["id"].alias("central"),
+            F.max(F.struct(order, "id"))["id"].alias("other")).where("n > 1")
+        shared = saved(spark, members.join(leaders, "key"), "near-buckets")
         small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
         every = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key") \
             .where("a < b").select("a", "b")
-        led = large.select("key", "id", F.explode(F.array("leader1", "leader2")).alias("leader")).where("id != leader")
-        led = led.withColumns({"a": F.least("id", "leader"), "b": F.greatest("id", "leader")})
-        found = saved(spark, _verified(every.union(led.select("a", "b")).distinct(), texts), "near-links")
-        links = found if links is None else links.union(found)
-        if large.isEmpty():
-            return links
-        settled = led.join(found, ["a", "b"]).select("key", F.explode(F.array("id", "leader")).alias("id"))
-        leaders = large.select("key", F.explode(F.array("leader1", "leader2")).alias("id"))
-        members = large.select("key", "id").join(settled.union(leaders).distinct(), ["key", "id"], "left_anti")
+        led = large.select("id", F.explode(F.array("central", "other")).alias("leader")).where("id != leader") \
+            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        pairs = saved(spark, every.union(led).distinct(), "near-pairs")
+        found = _verified(spark, pairs, texts)
+        links = saved(spark, found if links is None else links.union(found), "near-links")
+        classes = connected(spark, links)
+        named = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
+        open_ = large.join(named("id"), "id", "left").join(named("central"), "central", "left") \
+            .join(named("other"), "other", "left").where(
+                (F.col("id") != F.col("central")) & (F.col("id") != F.col("other"))
+                & ~F.coalesce(F.col("id_class").isin(F.col("central_class"), F.col("other_class")), F.lit(False)))
+        narrower = open_.select("key", "id", "met", "last").join(bands, "id").where("band > last").select(
+            F.xxhash64("key", "band").alias("key"), "id", "met", F.col("band").alias("last"))
+        members = saved(spark, narrower, "near-open")
+        if members.isEmpty():
+            return classes
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -236,7 +255,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = saved(spark, members.join(buckets.select("key"), "key", "left_semi"), "near-members")
     wanted = saved(spark, members.select("id").distinct(), "near-candidates")
     texts = saved(spark, known.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi"), "near-texts")
-    classes = connected(spark, _links(spark, members, texts))
+    classes = _linked_classes(spark, members, texts)
     named = groups.join(classes, "id", "left").select(*copies, "copies", F.coalesce("class_id", "id").alias("class_id"))
     return signed.select("doc_id", *copies).join(named, copies).select("doc_id", "class_id", "copies")
 
