@@ -4,8 +4,9 @@ Two lines match if at most ``MAX_EDITS`` characters must be inserted, deleted
 or replaced to turn one into the other. A line is cut into ``MAX_EDITS + 1``
 segments; at least one of them must occur unchanged, and nearly in place, in
 any line it matches. Lines therefore meet by joining the segments of each with
-the few substrings of the others that could equal one, and only those pairs
-are verified, by a bit-parallel automaton over the diagonals within reach.
+the few substrings of the others that could equal one. Pairs whose letter
+counts are too far apart never leave the join; the rest are verified by a
+bit-parallel automaton over the diagonals within reach.
 
 A line repeats if an equal line, or one it matches, comes earlier in order of
 ``doc_id`` and line number. Lines under ``MIN_CHARS`` must be equal.
@@ -22,6 +23,7 @@ from refundguard.llm.tables import read_table, saved, text_or_empty
 MAX_EDITS = 2
 MIN_CHARS = 20
 BROADCAST_LINES = 500_000
+COUNTED = "etaoinsr"
 _SEGMENTS = MAX_EDITS + 1
 
 
@@ -58,6 +60,23 @@ def substring_keys(line: Column, length: Column) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of the ``COUNTED`` letters occurs, a byte for each."""
+    packed = F.lit(0).cast("long")
+    for letter in COUNTED:
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = F.shiftleft(packed, 8).bitwiseOR(F.least(count, F.lit(255)).cast("long"))
+    return packed
+
+
+def counts_allow(one: Column, other: Column) -> Column:
+    """False if letter counts prove more than ``MAX_EDITS``: an edit changes
+    them by two at most."""
+    byte = lambda packed, i: F.shiftrightunsigned(packed, 8 * i).bitwiseAND(255)
+    apart = [F.abs(byte(one, i) - byte(other, i)) for i in range(len(COUNTED))]
+    return sum(apart[1:], apart[0]) <= 2 * MAX_EDITS
+
+
 def within_edits(one: Column, other: Column) -> Column:
     """Whether two texts are within ``MAX_EDITS``.
 
@@ -106,12 +125,13 @@ def line_links(spark: SparkSession, classes: DataFrame) -> DataFrame:
     where each first occurs. ``classes`` holds each ``line`` once, with its
     hash ``id`` and ``place``."""
     long = classes.where(F.length("line") >= MIN_CHARS).withColumn("length", F.length("line"))
-    index = long.select("id", "length", F.explode(segment_keys(F.col("line"), F.col("length"))).alias("key"))
-    probe = long.select("id", "length", F.explode(substring_keys(F.col("line"), F.col("length"))).alias("key"))
-    index, probe = index.alias("i"), probe.alias("p")
-    once = (F.col("i.length") < F.col("p.length")) | (F.col("i.id") < F.col("p.id"))
-    pairs = saved(spark, index.join(probe, "key").where((F.col("i.id") != F.col("p.id")) & once)
-                  .select(F.col("i.id").alias("a"), F.col("p.id").alias("b")).distinct(), "line-pairs")
+    long = long.withColumn("letters", letter_counts(F.col("line")))
+    keyed = lambda keys: long.select("id", "letters", F.explode(keys(F.col("line"), F.col("length"))).alias("key"))
+    index, probe = keyed(segment_keys).alias("i"), keyed(substring_keys).alias("p")
+    near = (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) \
+        & counts_allow(F.col("i.letters"), F.col("p.letters"))
+    pairs = saved(spark, index.join(probe, near).select(
+        F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "line-pairs")
     wanted = saved(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-candidates")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
