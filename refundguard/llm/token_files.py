@@ -40,17 +40,17 @@ _LENGTHS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in r
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``ranked, control, data`` of an array of ids."""
-    kinds, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    by_count = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(kinds), dtype="<u4")
-    rank_of[by_count] = np.arange(len(kinds))
-    ranks = rank_of[which]
+    counts = np.bincount(ids)
+    by_count = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), dtype="<u4")
+    rank_of[by_count] = np.arange(len(by_count))
+    ranks = rank_of[ids]
     lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     codes[:len(ids)] = lengths - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    return kinds[by_count].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return by_count.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack_ids(ranked: bytes, control: bytes, data: bytes, n_ids: int) -> np.ndarray:
