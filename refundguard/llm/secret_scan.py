@@ -81,11 +81,17 @@ def _count_transitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     yield pd.DataFrame({"label": label, "pair": pair, "n": counts[label, pair]})
 
 
+def _log_chances(counts: np.ndarray) -> np.ndarray:
+    """Log chance of every transition; rare ones lean on how common the second
+    character is overall."""
+    table = counts.reshape(_SIZE, _SIZE)
+    overall = (table.sum(axis=0) + 1.0) / (table.sum() + _SIZE)
+    return np.log((table + _SIZE * overall) / (table.sum(axis=1, keepdims=True) + _SIZE))
+
+
 def log_ratio(random_counts: np.ndarray, ordinary_counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of every transition, with add-one smoothing."""
-    rows = [np.log((c + 1.0) / (c + 1.0).sum(axis=1, keepdims=True))
-            for c in (random_counts.reshape(_SIZE, _SIZE), ordinary_counts.reshape(_SIZE, _SIZE))]
-    return rows[0] - rows[1]
+    """Log-likelihood ratio of every transition."""
+    return _log_chances(random_counts) - _log_chances(ordinary_counts)
 
 
 def train(docs: DataFrame) -> np.ndarray:
