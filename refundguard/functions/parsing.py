@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for a missing value in the exports (compared after trimming).
+# Text that stands for a missing value in the exports.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -40,6 +40,12 @@ def null_if_token(col: Column) -> Column:
     return F.when(~is_null_token(col), col)
 
 
+def null_if_exact_token(col: Column) -> Column:
+    """The text unchanged unless it equals a missing-value token, blanks
+    included: ``"NA"`` is missing, ``" NA "`` is text."""
+    return F.when(~col.isin(*NULL_TOKENS), col)
+
+
 def parse_integer(col: Column) -> Column:
     text = strip_blanks(col)
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -47,9 +47,7 @@ def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 4
     ranked = rows.join(F.broadcast(offsets), [label, "_b"]).withColumn(
         "_rank", F.col("_offset") + F.row_number().over(within)
     )
-    return ranked.withColumn("is_test", F.col("_rank") <= F.col("_k")).drop(
-        "_h", "_b", "_offset", "_k", "_rank"
-    )
+    return ranked.select(*labelled.columns, (F.col("_rank") <= F.col("_k")).alias("is_test"))
 
 
 def approx_stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,

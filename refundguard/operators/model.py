@@ -81,4 +81,5 @@ class SavedModel:
         manifest.save(spark, f"{self.path}/manifest")
 
     def load(self, spark: SparkSession) -> tuple[PipelineModel, Manifest]:
-        return PipelineModel.load(f"{self.path}/model"), Manifest.load(spark, f"{self.path}/manifest")
+        model = PipelineModel.read().session(spark).load(f"{self.path}/model")
+        return model, Manifest.load(spark, f"{self.path}/manifest")

@@ -1,13 +1,13 @@
 """Raw CSV export files stored as rows of (file_name, exported_at, body).
 
 Each body is a whole CSV file: a header, then records. Records are split and
-parsed on the JVM with built-in functions, one file per row, so the work
-spreads over files and no file ever passes through Python or the driver:
+parsed on the JVM with built-in functions, so no file ever passes through
+Python or the driver:
 
 * records are cut from the body by a regular expression that keeps quoted
-  fields whole (a quoted ADDRESS may span lines);
-* each record is parsed by ``from_csv`` into positional text fields, with
-  doubled quotes unescaped;
+  fields whole (a quoted ADDRESS may span lines), and become rows at once;
+* each record is cut into its text fields, however many it has, with doubled
+  quotes unescaped;
 * fields bind to columns by the file's own header, so column order may vary
   per file and unknown columns are ignored;
 * text becomes typed values with the strict parsers of
@@ -23,12 +23,9 @@ from refundguard.functions import parsing
 
 # One CSV record: quoted fields (which may hold commas, line breaks and doubled
 # quotes) and unquoted runs, up to an unquoted line break.
-_RECORD = r'(?:"[^"]*(?:""[^"]*)*"|[^"\r\n]+)+'
-# Line breaks inside quoted fields are masked while a record is parsed.
-_MASK_FROM, _MASK_TO = "\n\r", "\u0001\u0002"
-_MAX_FIELDS = 24
-_FIELD_SCHEMA = ", ".join(f"f{i} STRING" for i in range(_MAX_FIELDS))
-_CSV_OPTIONS = {"escape": '"', "quote": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
+_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
+# One field of a record, after the comma before it.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 LEDGER_HEADER = ("COMPANY_ID", "FF_ID", "TRANSACTION_ON", "PAYMENT_AMOUNT", "AMOUNT_REFUNDED", "IS_DISPUTE")
 ACCOUNT_HEADER = (
@@ -38,41 +35,34 @@ ACCOUNT_HEADER = (
 )
 
 
-def _parse_record(record: Column) -> Column:
-    """Positional text fields of one record as a struct, line breaks masked."""
-    return F.from_csv(F.translate(record, _MASK_FROM, _MASK_TO), _FIELD_SCHEMA, _CSV_OPTIONS)
-
-
-def _field_array(parsed: Column) -> Column:
-    return F.array(*[parsed[f"f{i}"] for i in range(_MAX_FIELDS)])
+def _fields(record: Column) -> Column:
+    """The text fields of one record, in order."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def records(files: DataFrame, number: str) -> DataFrame:
     """One row per record: ``file_name``, ``number`` (ordinal after the header,
     from 1), ``header`` (the file's upper-cased column names) and ``fields``
-    (the record's text fields by position, line breaks still masked).
+    (the record's text fields by position).
 
-    Records are parsed inside the generator's input, once per record; the
-    parsed struct leaves the generator as a column, so later filters and
-    projections refer to it instead of inlining the parse again.
+    The fields pass through a generator of one element, so later filters and
+    projections refer to them instead of parsing the record again.
     """
-    header_line = F.regexp_extract(F.col("body"), r"^[^\r\n]*", 0)
-    header = F.transform(_field_array(_parse_record(header_line)),
+    header = F.transform(_fields(F.regexp_extract(F.col("body"), _RECORD, 0)),
                          lambda h: F.upper(parsing.strip_blanks(h)))
-    parsed = F.transform(F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0), _parse_record)
-    per_file = files.select("file_name", header.alias("header"), parsed.alias("_records"))
-    exploded = per_file.select("file_name", "header", F.posexplode("_records").alias("_i", "_parsed"))
-    return exploded.where(F.col("_i") > 0).select(
+    lines = files.select("file_name", "body", header.alias("header")).select(
+        "file_name", "header", F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0)).alias("_i", "_record"))
+    return lines.where(F.col("_i") > 0).select(
         "file_name", F.col("_i").cast("int").alias(number), "header",
-        _field_array(F.col("_parsed")).alias("fields"),
-    )
+        F.explode(F.array(_fields(F.col("_record")))).alias("fields"))
 
 
 def field(name: str) -> Column:
     """Raw text of the column ``name`` of a record, null when the file lacks it."""
     pos = F.array_position(F.col("header"), F.lit(name))
-    value = F.get(F.col("fields"), (pos - 1).cast("int"))
-    return F.when(pos > 0, F.translate(value, _MASK_TO, _MASK_FROM))
+    return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
 def _raw_fields(recs: DataFrame, number: str, names) -> DataFrame:
@@ -109,7 +99,7 @@ def scan_account_exports(files: DataFrame) -> DataFrame:
     fields keep line breaks, blanks and case exactly."""
     raw = _raw_fields(records(files, "record_no"), "record_no", ACCOUNT_HEADER)
     texts = raw.select("file_name", "record_no",
-                       *[parsing.null_if_token(F.col(n)).alias(n) for n in ACCOUNT_HEADER])
+                       *[parsing.null_if_exact_token(F.col(n)).alias(n) for n in ACCOUNT_HEADER])
     return texts.select(
         "file_name", "record_no",
         parsing.parse_integer(F.col("ACCOUNT_ID")).alias("account_id"),

@@ -93,13 +93,14 @@ def stream_ingest_ledger_exports(spark: SparkSession, data_dir: str) -> DataFram
     return read_ledger_table(spark, warehouse)
 
 
-def _stream_ledger(spark: SparkSession, data_dir: str, updates, columns, name: str) -> DataFrame:
+def _stream_ledger(spark: SparkSession, data_dir: str, updates, columns, name: str,
+                   max_files: int | None = None) -> DataFrame:
     folder = work_dir(spark, name)
     source = TableFolder(spark, data_dir).path("payments")
     schema = spark.read.parquet(source).schema
 
     def start():
-        return changelog.start(updates(file_stream(spark, source, schema, max_files=1)),
+        return changelog.start(updates(file_stream(spark, source, schema, max_files)),
                                f"{folder}/changes", f"{folder}/_checkpoint", VENDOR, columns)
     _run_twice(start)
     return changelog.current(spark, f"{folder}/changes", VENDOR, columns)

@@ -76,7 +76,7 @@ def _brute_accounts(path):
 
             def text(c):
                 v = f.get(c)
-                return None if v is None or v.strip() in NULLS else v
+                return None if v is None or v in NULLS else v
             out[(row["file_name"], i)] = (
                 _int(f.get("ACCOUNT_ID")), _int(f.get("COMPANY_ID")), text("COMPANY_TYPE"),
                 text("MEMBER_SEGMENT_ATV"),
@@ -122,6 +122,19 @@ def test_quoting_and_header_order(spark):
     assert rows[1].transaction_on is None and rows[1].amount_refunded == Decimal("-3.50")
 
 
+def test_late_columns_long_quotes_and_blanks(spark):
+    # Made-up account export: the key is column 41, one address is 200,000
+    # doubled quotes, and blanks around a missing-value token make it text.
+    others = ",".join(f"X{i}" for i in range(40))
+    body = (f"{others},COMPANY_ID,ADDRESS,WEBSITE_URL\n"
+            + "," * 40 + '7,"' + '""' * 200_000 + '", NA \n'
+            + "," * 40 + "8,NA,  \n")
+    files = spark.createDataFrame([("f.csv", dt.datetime(2025, 1, 1), body)],
+                                  "file_name string, exported_at timestamp_ntz, body string")
+    rows = exports.scan_account_exports(files).where("company_id > 0").orderBy("record_no").collect()
+    assert [(r.company_id, r.address, r.website_url) for r in rows] == [(7, '"' * 200_000, " NA "), (8, None, "  ")]
+
+
 def test_strict_cleaning_names_file_and_line(spark, sf001):
     with pytest.raises(ValueError, match=r"txn_export_.*line \d+"):
         ingest.clean_transactions_strict(spark, sf001)

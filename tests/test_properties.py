@@ -59,6 +59,6 @@ def test_account_records_round_trip(spark):
     for rec in rows:
         r = got[int(rec["ACCOUNT_ID"])]
         for col in ("ADDRESS", "WEBSITE_URL", "COMPANY_TYPE"):
-            expected = None if rec[col].strip() in tokens else rec[col]
+            expected = None if rec[col] in tokens else rec[col]
             assert r[col.lower()] == expected, (col, rec[col], r[col.lower()])
         assert r.months_age == float(rec["MONTHS_AGE"])
