@@ -23,7 +23,7 @@ from refundguard.llm.tables import read_table, saved, text_or_empty
 MAX_EDITS = 2
 MIN_CHARS = 20
 BROADCAST_LINES = 500_000
-COUNTED = "etaoinsr"
+COUNTED = "etaoinsrhldcumfp"
 _SEGMENTS = MAX_EDITS + 1
 
 
@@ -61,18 +61,22 @@ def substring_keys(line: Column, length: Column) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of the ``COUNTED`` letters occurs, a byte for each."""
-    packed = F.lit(0).cast("long")
-    for letter in COUNTED:
-        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = F.shiftleft(packed, 8).bitwiseOR(F.least(count, F.lit(255)).cast("long"))
-    return packed
+    """How often each of the ``COUNTED`` letters occurs: a byte for each,
+    eight to a number."""
+    packed = []
+    for at in range(0, len(COUNTED), 8):
+        counts = F.lit(0).cast("long")
+        for letter in COUNTED[at:at + 8]:
+            count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+            counts = F.shiftleft(counts, 8).bitwiseOR(F.least(count, F.lit(255)).cast("long"))
+        packed.append(counts.alias(f"from_{at}"))
+    return F.struct(*packed)
 
 
 def counts_allow(one: Column, other: Column) -> Column:
     """False if letter counts prove more than ``MAX_EDITS``: an edit changes
     them by two at most."""
-    byte = lambda packed, i: F.shiftrightunsigned(packed, 8 * i).bitwiseAND(255)
+    byte = lambda packed, i: F.shiftrightunsigned(packed[f"from_{i // 8 * 8}"], i % 8 * 8).bitwiseAND(255)
     apart = [F.abs(byte(one, i) - byte(other, i)) for i in range(len(COUNTED))]
     return sum(apart[1:], apart[0]) <= 2 * MAX_EDITS
 
@@ -126,10 +130,10 @@ def line_links(spark: SparkSession, classes: DataFrame) -> DataFrame:
     hash ``id`` and ``place``."""
     long = classes.where(F.length("line") >= MIN_CHARS).withColumn("length", F.length("line"))
     long = long.withColumn("letters", letter_counts(F.col("line")))
-    keyed = lambda keys: long.select("id", "letters", F.explode(keys(F.col("line"), F.col("length"))).alias("key"))
+    keyed = lambda keys: long.select("id", "length", "letters", F.explode(keys(F.col("line"), F.col("length"))).alias("key"))
     index, probe = keyed(segment_keys).alias("i"), keyed(substring_keys).alias("p")
-    near = (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) \
-        & counts_allow(F.col("i.letters"), F.col("p.letters"))
+    once = (F.col("i.length") < F.col("p.length")) | (F.col("i.id") < F.col("p.id"))
+    near = (F.col("i.key") == F.col("p.key")) & once & counts_allow(F.col("i.letters"), F.col("p.letters"))
     pairs = saved(spark, index.join(probe, near).select(
         F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "line-pairs")
     wanted = saved(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-candidates")
