@@ -23,7 +23,7 @@ from refundguard.llm.tables import read_table, saved, text_or_empty
 MAX_EDITS = 2
 MIN_CHARS = 20
 BROADCAST_LINES = 500_000
-COUNTED = "etaoinsrhldcumfp"
+COUNTED = "etaoinsrhldcumf"
 _SEGMENTS = MAX_EDITS + 1
 
 
@@ -61,26 +61,32 @@ def substring_keys(line: Column, length: Column) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of the ``COUNTED`` letters occurs: a byte for each,
-    eight to a number."""
-    packed = []
-    for at in range(0, len(COUNTED), 8):
-        counts = F.lit(0).cast("long")
-        for letter in COUNTED[at:at + 8]:
-            count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-            counts = F.shiftleft(counts, 8).bitwiseOR(F.least(count, F.lit(255)).cast("long"))
-        packed.append(counts.alias(f"from_{at}"))
-    return F.struct(*packed)
+    """The length and how often each of the ``COUNTED`` letters occurs, each
+    modulo 16, in one number."""
+    packed = F.length(line).cast("long").bitwiseAND(15)
+    for letter in COUNTED:
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = F.shiftleft(packed, 4).bitwiseOR(count.cast("long").bitwiseAND(15))
+    return packed
+
+
+def _count(packed: Column, number: int) -> Column:
+    return F.shiftrightunsigned(packed, 4 * number).bitwiseAND(15)
 
 
 def counts_allow(one: Column, other: Column) -> Column:
     """False if letter counts prove more than ``MAX_EDITS``: an edit changes
-    them by two at most."""
-    byte = lambda packed, i: F.shiftrightunsigned(packed[f"from_{i // 8 * 8}"], i % 8 * 8).bitwiseAND(255)
-    apart = [F.abs(byte(one, i) - byte(other, i)) for i in range(len(COUNTED))]
+    them by two at most. Counts modulo 16 are at least as close as in full."""
+    up = [(_count(one, i) - _count(other, i)).bitwiseAND(15) for i in range(len(COUNTED))]
+    apart = [F.least(x, 16 - x) for x in up]
     return sum(apart[1:], apart[0]) <= 2 * MAX_EDITS
 
 
+def lengths_differ(one: Column, other: Column) -> Column:
+    """For lines whose lengths are less than 16 apart."""
+    return _count(one, len(COUNTED)) != _count(other, len(COUNTED))
+
+
 def within_edits(one: Column, other: Column) -> Column:
     """Whether two texts are within ``MAX_EDITS``.
 
@@ -127,13 +133,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def line_links(spark: SparkSession, classes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different lines within ``MAX_EDITS``, with the place
     where each first occurs. ``classes`` holds each ``line`` once, with its
-    hash ``id`` and ``place``."""
+    hash ``id``, its ``letters`` and ``place``."""
     long = classes.where(F.length("line") >= MIN_CHARS).withColumn("length", F.length("line"))
-    long = long.withColumn("letters", letter_counts(F.col("line")))
-    keyed = lambda keys: long.select("id", "length", "letters", F.explode(keys(F.col("line"), F.col("length"))).alias("key"))
+    keyed = lambda keys: long.select("id", "letters", F.explode(keys(F.col("line"), F.col("length"))).alias("key"))
     index, probe = keyed(segment_keys).alias("i"), keyed(substring_keys).alias("p")
-    once = (F.col("i.length") < F.col("p.length")) | (F.col("i.id") < F.col("p.id"))
-    near = (F.col("i.key") == F.col("p.key")) & once & counts_allow(F.col("i.letters"), F.col("p.letters"))
+    letters = F.col("i.letters"), F.col("p.letters")
+    once = lengths_differ(*letters) | (F.col("i.id") < F.col("p.id"))
+    near = (F.col("i.key") == F.col("p.key")) & once & counts_allow(*letters)
     pairs = saved(spark, index.join(probe, near).select(
         F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "line-pairs")
     wanted = saved(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-candidates")
@@ -153,7 +159,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     lines = document_lines(docs)
     classes = saved(spark, lines.where("line != ''").groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n"))
-                    .withColumn("id", F.xxhash64("line")), "line-classes", "zstd")
+                    .withColumns({"id": F.xxhash64("line"), "letters": letter_counts(F.col("line"))}), "line-classes", "zstd")
     links = saved(spark, line_links(spark, classes), "line-links")
     both = links.select(F.col("a").alias("id"), (F.col("place_b") < F.col("place_a")).alias("later")).union(
         links.select(F.col("b").alias("id"), (F.col("place_a") < F.col("place_b")).alias("later")))
