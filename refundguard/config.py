@@ -104,6 +104,9 @@ class ModelConfig:
     seed: int = 42
     test_share: float = 0.2
     weight_damping: float = 0.8
+    # Training rows are dealt over this many partitions by vendor and sorted,
+    # so that split points, which come from a row sample, repeat.
+    partitions: int = 16
     # Missing feature values become this sentinel in the model input only, so
     # trees can split them off from every real value.
     missing_value: float = -1.0e12
@@ -129,12 +132,4 @@ class PolicyConfig:
     min_transactions: int = 5
 
 
-@dataclass(frozen=True)
-class VocabularyLimits:
-    """Category vocabularies become column names; cap them and fail clearly."""
-
-    max_values_per_field: int = 2000
-
-
 SWEEP_THRESHOLDS = tuple(k / 10.0 for k in range(1, 10))
-DEFAULT_LIMITS = VocabularyLimits()

@@ -2,7 +2,7 @@
 
 The vocabulary of the two account categories is fitted state: it decides the
 indicator columns of the feature table, so it is small by nature and is the
-one thing collected to the driver (with a hard cap). Values compare as exact
+one thing collected to the driver. Values compare as exact
 text; case and blanks make distinct values. Indicators are computed on the
 account rows before the join, so a vendor without an account gets null
 indicators rather than 0.
@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refundguard.session import claim_output
 from refundguard.config import (
-    ACCOUNT_NUMERICS, CATEGORY_FIELDS, DEFAULT_LIMITS, EMPLOYEES, LABEL, SEGMENT_FIELD,
-    TYPE_FIELD, VENDOR, VocabularyLimits,
+    ACCOUNT_NUMERICS, CATEGORY_FIELDS, EMPLOYEES, LABEL, SEGMENT_FIELD, TYPE_FIELD, VENDOR,
 )
 
 # Hidden columns carried beside the features for the peer fallback.
@@ -79,31 +78,19 @@ def _unique_names(field: str, values: list[str | None]) -> list[str]:
     return names
 
 
-def fit_vocabulary(accounts: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS) -> Vocabulary:
-    """Distinct non-null values of both category fields of ``accounts``.
+def category_values(accounts: DataFrame) -> DataFrame:
+    """Distinct non-null values of both category fields: ``field, value``."""
+    return accounts.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(_SOURCE[f]).alias("value")) for f in CATEGORY_FIELDS
+    ])).alias("p")).select("p.field", "p.value").where(F.col("value").isNotNull()).distinct()
 
-    A distributed distinct, then a bounded collect: at most
-    ``limits.max_values_per_field`` values per field, else a clear error.
-    """
-    pairs = accounts.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(f).alias("field"), F.col(_SOURCE[f]).alias("value"))
-                for f in CATEGORY_FIELDS
-            ])
-        ).alias("p")
-    ).select("p.field", "p.value").where(F.col("value").isNotNull()).distinct()
-    cap = limits.max_values_per_field * len(CATEGORY_FIELDS)
-    rows = pairs.limit(cap + 1).collect()
+
+def fit_vocabulary(accounts: DataFrame) -> Vocabulary:
+    """The vocabulary of ``accounts``. Each value becomes a column, and column
+    names live in the plan, so the values are collected."""
     values: dict[str, list[str]] = {f: [] for f in CATEGORY_FIELDS}
-    for r in rows:
+    for r in category_values(accounts).collect():
         values[r["field"]].append(r["value"])
-    for f, vs in values.items():
-        if len(vs) > limits.max_values_per_field or len(rows) > cap:
-            raise ValueError(
-                f"{f} has more than {limits.max_values_per_field} distinct values; "
-                "indicator columns are not a sensible encoding for it"
-            )
     return Vocabulary.from_values(values)
 
 
@@ -115,10 +102,19 @@ VOCABULARY_SCHEMA = T.StructType([
 ])
 
 
-def vocabulary_frame(spark: SparkSession, vocab: Vocabulary) -> DataFrame:
-    return spark.createDataFrame(
-        [(e.field, e.position, e.value, e.column_name) for e in vocab.entries], VOCABULARY_SCHEMA
-    )
+def vocabulary_frame(accounts: DataFrame) -> DataFrame:
+    """The vocabulary of ``accounts`` as a table, without collecting it."""
+    nulls = F.explode(F.array(*[F.lit(f) for f in CATEGORY_FIELDS])).alias("field")
+    spark = accounts.sparkSession
+    entries = category_values(accounts).unionByName(
+        spark.range(1).select(nulls).withColumn("value", F.lit(None).cast("string")))
+    base = F.concat_ws("_", "field", F.coalesce("value", F.lit("nan")))
+    in_order = F.col("value").asc_nulls_last()
+    same = Window.partitionBy("field", F.lower(base)).orderBy(in_order)
+    named = entries.withColumns({"_nth": F.row_number().over(same),
+                                 "position": F.row_number().over(Window.partitionBy("field").orderBy(in_order))})
+    name = F.when(F.col("_nth") == 1, base).otherwise(F.concat(base, F.lit("__"), F.col("_nth")))
+    return named.select("field", "position", "value", name.alias("column_name")).to(VOCABULARY_SCHEMA)
 
 
 def quoted(name: str) -> str:

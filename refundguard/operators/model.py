@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundguard.config import LABEL, RISK, ModelConfig
+from refundguard.config import LABEL, RISK, VENDOR, ModelConfig
 from refundguard.operators.encoding import Manifest, quoted
 from refundguard.session import claim_output
 
@@ -58,7 +58,8 @@ def fit(train_rows: DataFrame, manifest: Manifest, config: ModelConfig = ModelCo
         VectorAssembler(inputCols=[_input_name(i) for i in range(n)], outputCol=FEATURES),
         gbt,
     ]
-    rows = train_rows.withColumn(LABEL, F.col(LABEL).cast("double"))
+    rows = train_rows.withColumn(LABEL, F.col(LABEL).cast("double")).repartition(config.partitions, VENDOR) \
+        .sortWithinPartitions(VENDOR, F.xxhash64(*[F.col(quoted(c)) for c in manifest.inputs]))
     return Pipeline(stages=stages).fit(rows)
 
 

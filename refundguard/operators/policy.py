@@ -7,9 +7,9 @@ the vocabulary has never seen has no group, and a vendor without an account
 has neither. Peer means cover every row being scored, the vendor itself,
 sparse vendors and fan-out copies included.
 
-The per-group means are tables bounded by the vocabulary size (capped when it
-is fitted), so they are broadcast to the scored rows; the global mean is a
-scalar subquery. Nothing scans the scored table once per sparse vendor.
+The per-group means have at most a row for each vocabulary entry. The plan
+names every entry as it is, so they are broadcast to the scored rows; the
+global mean is a scalar subquery. Nothing scans the scored table once per sparse vendor.
 """
 
 from __future__ import annotations

@@ -175,14 +175,19 @@ def predict_refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(run.model, rows).select(VENDOR, RISK)
 
 
+def recommend_with_saved_model(spark: SparkSession, data_dir: str, model_folder: str, output: str) -> DataFrame:
+    """Scoring job: loads the model and manifest that a training run saved in
+    ``model_folder``, scores the ledger and account exports with the history,
+    applies the collateral policy and writes the recommendations to ``output``
+    as CSV. Never trains."""
+    model, manifest = classifier.SavedModel(model_folder).load(spark)
+    return recommend_for(spark, data_dir, manifest, lambda rows: classifier.score(model, rows), output=output)
+
+
 def score_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring job: loads the saved model and manifest, scores the ledger and
-    account exports with the history, applies the collateral policy and
-    writes the recommendations as CSV."""
+    """Trains, unless this session has, then runs the scoring job on the saved model."""
     run = train(spark, data_dir)
-    model, manifest = run.saved.load(spark)
-    return recommend_for(spark, data_dir, manifest, lambda rows: classifier.score(model, rows),
-                         output=f"{work_dir(spark, 'recommendations')}/csv")
+    return recommend_with_saved_model(spark, data_dir, run.saved.path, f"{work_dir(spark, 'recommendations')}/csv")
 
 
 def train_and_recommend_labelled(spark: SparkSession, data_dir: str,

@@ -1,12 +1,13 @@
-"""Scored rows with their peer keys, and the global peer-rate job."""
+"""Rows with their peer keys for the policy, and the global peer-rate job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundguard.config import TRAINING
+from refundguard.config import TRAINING, VENDOR
 from refundguard.operators import encoding, policy
 from refundguard.operators.encoding import Manifest, Vocabulary
+from refundguard.operators.features import scoring_features
 from refundguard.plans.tables import TableFolder
 from refundguard.plans.training import scoring_frame
 
@@ -21,9 +22,15 @@ def scoring_rows(ledger: DataFrame, accounts: DataFrame, vocab: Vocabulary,
     return rows.checkpoint(eager=True)
 
 
+def peer_rows(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The scoring table's rows with only what peers and policy read: vendor,
+    ``num_transactions``, ``refund_rate`` and the hidden peer columns."""
+    features = scoring_features(ledger, TRAINING).select(VENDOR, "num_transactions", "refund_rate")
+    joined = encoding.join_accounts(features, accounts, Vocabulary(()), peer_columns=True)
+    return joined.select(*features.columns, *encoding.PEER_COLUMNS)
+
+
 def global_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean refund rate over every scored row, the last peer fallback."""
     tables = TableFolder(spark, data_dir)
-    accounts = tables.accounts()
-    rows = scoring_rows(tables.ledger(), accounts, encoding.fit_vocabulary(accounts))
-    return policy.global_refund_rate(rows)
+    return policy.global_refund_rate(peer_rows(tables.ledger(), tables.accounts()))

@@ -29,9 +29,8 @@ from refundguard.session import claim_output, work_dir
 def training_frame(ledger: DataFrame, accounts: DataFrame, vocab: Vocabulary,
                    config: FeatureConfig = TRAINING, peer_columns: bool = False) -> DataFrame:
     """Labelled feature table in manifest order, ``refund_flag`` last."""
-    feats = transaction_features(ledger, config)
-    joined = encoding.join_accounts(feats, accounts, vocab, peer_columns=peer_columns)
-    labelled = encoding.attach_labels(joined, timeline.refund_labels(ledger, config.cutoff))
+    feats = encoding.attach_labels(transaction_features(ledger, config), timeline.refund_labels(ledger, config.cutoff))
+    labelled = encoding.join_accounts(feats, accounts, vocab, peer_columns=peer_columns)
     manifest = Manifest.build(config.feature_columns(), vocab)
     keep = (LABEL,) + (encoding.PEER_COLUMNS if peer_columns else ())
     return encoding.align_features(labelled, manifest, keep=keep)
@@ -65,8 +64,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted vocabulary of both account categories with column names and positions."""
-    vocab = encoding.fit_vocabulary(TableFolder(spark, data_dir).accounts())
-    return encoding.vocabulary_frame(spark, vocab)
+    return encoding.vocabulary_frame(TableFolder(spark, data_dir).accounts())
 
 
 def account_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,11 +32,12 @@ def test_names_unique_ignoring_case():
     assert [e.column_name for e in vocab.of("MEMBER_SEGMENT_ATV")] == ["MEMBER_SEGMENT_ATV_nan"]
 
 
-def test_vocabulary_cap(spark):
-    from refundguard.config import VocabularyLimits
-    acc = accounts(spark, [(i, i, f"t{i}", "S", 1.0) for i in range(5)])
-    with pytest.raises(ValueError, match="COMPANY_TYPE"):
-        encoding.fit_vocabulary(acc, VocabularyLimits(max_values_per_field=3))
+def test_vocabulary_table_equals_the_fitted_vocabulary(spark):
+    types = ["venue", "Venue", "VENUE", "Venue ", "nan", None] + [f"t{i}" for i in range(3000)]
+    acc = accounts(spark, [(i, i, t, "S", 1.0) for i, t in enumerate(types)])
+    rows = [tuple(r) for r in encoding.vocabulary_frame(acc).orderBy("field", "position").collect()]
+    fitted = encoding.fit_vocabulary(acc).entries
+    assert rows == sorted((e.field, e.position, e.value, e.column_name) for e in fitted)
 
 
 def test_one_hot_exactly_one_per_field(spark, odd):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from refundguard.config import ModelConfig
 from refundguard.operators import evaluation, model as classifier
+from refundguard.operators.encoding import Manifest
 from refundguard.plans import modeling
 
 QUICK = ModelConfig(max_iter=15)
@@ -59,3 +60,16 @@ def test_recommend_from_dataframes(spark, sf001, run):
     assert levels <= grid
     bounds = recs.agg(F.min("predicted_refund_risk"), F.max("predicted_refund_risk")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+@pytest.mark.slow
+def test_row_order_does_not_change_the_fit(spark):
+    manifest = Manifest(((1, "COMPANY_ID", "key", None, None), (2, "x", "transaction", None, None)))
+    rows = spark.range(12_000).select(
+        F.col("id").alias("COMPANY_ID"), F.rand(3).alias("x"), (F.rand(4) < 0.3).cast("int").alias("refund_flag"))
+    rows = classifier.with_weights(rows, 2.0).checkpoint()
+    config = ModelConfig(max_iter=3)
+    one = classifier.fit(rows, manifest, config)
+    other = classifier.fit(rows.repartition(5).orderBy(F.desc("x")), manifest, config)
+    both = classifier.score(other, classifier.score(one, rows, "a"), "b")
+    assert both.where("abs(a - b) > 1e-9").count() == 0
