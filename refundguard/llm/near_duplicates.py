@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -162,9 +163,8 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(saved(spark, ids, "near-compared"), "id", "left_semi")
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b") \
         .mapInArrow(_similar_pairs, "a long, b long")
@@ -177,15 +177,15 @@ def _linked_classes(spark: SparkSession, members: DataFrame, texts: DataFrame) -
     In a bucket of up to ``SMALL_BUCKET`` members every pair is compared. In a
     larger one all members are compared with two leaders: the one that meets
     most others over all buckets, which tends to be the text the others derive
-    from, and one by hash. Members that end in the class of a leader are done;
-    the others meet again in narrower buckets, of one more equal band each, and
-    so on until none are left.
+    from, and one by hash. Members similar to a leader are done; the others meet
+    again in narrower buckets, of one more equal band each, and so on until none
+    are left.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n"))
     met = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("met"))
     members = saved(spark, members.join(met, "id").withColumn("last", F.col("key")), "near-members")
     bands = members.select("id", F.col("key").alias("band"))
-    links = None
+    links = []
     while True:
         order = F.xxhash64("id")
         leaders = members.groupBy("key").agg(
@@ -198,19 +198,18 @@ def _linked_classes(spark: SparkSession, members: DataFrame, texts: DataFrame) -
         led = large.select("id", F.explode(F.array("central", "other")).alias("leader")).where("id != leader") \
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         pairs = saved(spark, every.union(led).distinct(), "near-pairs")
-        found = _verified(spark, pairs, texts)
-        links = saved(spark, found if links is None else links.union(found), "near-links")
-        classes = connected(spark, links)
-        named = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
-        open_ = large.join(named("id"), "id", "left").join(named("central"), "central", "left") \
-            .join(named("other"), "other", "left").where(
-                (F.col("id") != F.col("central")) & (F.col("id") != F.col("other"))
-                & ~F.coalesce(F.col("id_class").isin(F.col("central_class"), F.col("other_class")), F.lit(False)))
+        found = saved(spark, _verified(pairs, texts), "near-links")
+        links.append(found)
+        both = found.select("a", "b").union(found.select("b", "a"))
+        linked = lambda leader: both.select(F.col("a").alias("id"), F.col("b").alias(leader))
+        followers = large.where("id != central and id != other")
+        open_ = followers.join(linked("central"), ["id", "central"], "left_anti") \
+            .join(linked("other"), ["id", "other"], "left_anti")
         narrower = open_.select("key", "id", "met", "last").join(bands, "id").where("band > last").select(
             F.xxhash64("key", "band").alias("key"), "id", "met", F.col("band").alias("last"))
         members = saved(spark, narrower, "near-open")
         if members.isEmpty():
-            return classes
+            return connected(spark, reduce(DataFrame.union, links))
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
