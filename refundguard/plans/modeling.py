@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundguard.config import COMPACT, LABEL, RISK, TRAINING, VENDOR, FeatureConfig, ModelConfig, PolicyConfig
+from refundguard.config import COLLATERAL, COMPACT, LABEL, RISK, TRAINING, VENDOR, FeatureConfig, ModelConfig, PolicyConfig
 from refundguard.operators import encoding, evaluation, model as classifier, policy
 from refundguard.operators.encoding import Manifest
 from refundguard.plans.evaluation import labelled_vendors
@@ -184,6 +184,29 @@ def recommend_with_saved_model(spark: SparkSession, data_dir: str, model_folder:
     return recommend_for(spark, data_dir, manifest, lambda rows: classifier.score(model, rows), output=output)
 
 
+def recommendation_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Per vendor of ``current``, risk and collateral of both scoring runs (the
+    highest among its rows) and whether the collateral was raised or lowered."""
+    highest = lambda rows, prefix: rows.groupBy(VENDOR).agg(
+        F.max(RISK).alias(f"{prefix}_refund_risk"), F.max(COLLATERAL).alias(f"{prefix}_collateral_pct"))
+    before, now = F.col("previous_collateral_pct"), F.col("recommended_collateral_pct")
+    change = F.when(~F.coalesce("known", F.lit(False)), "new").when(now > before, "raised") \
+        .when(now < before, "lowered").otherwise("unchanged")
+    return highest(current, "predicted").withColumnRenamed("predicted_collateral_pct", COLLATERAL) \
+        .join(highest(previous, "previous").withColumn("known", F.lit(True)), VENDOR, "left") \
+        .select(VENDOR, "previous_refund_risk", RISK, "previous_collateral_pct", COLLATERAL, change.alias("change"))
+
+
+def rescore_with_saved_model(spark: SparkSession, data_dir: str, model_folder: str, previous: str,
+                             output: str) -> DataFrame:
+    """A later scoring run: as ``recommend_with_saved_model``, then compared
+    with the recommendations that an earlier run wrote to ``previous``."""
+    current = recommend_with_saved_model(spark, data_dir, model_folder, output)
+    earlier = spark.read.option("header", True).csv(previous).select(
+        F.col(VENDOR).cast("bigint"), F.col(RISK).cast("double"), F.col(COLLATERAL).cast("double"))
+    return recommendation_changes(earlier, current)
+
+
 def score_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains, unless this session has, then runs the scoring job on the saved model."""
     run = train(spark, data_dir)

@@ -50,13 +50,21 @@ def records(files: DataFrame, number: str) -> DataFrame:
     The fields pass through a generator of one element, so later filters and
     projections refer to them instead of parsing the record again.
     """
-    header = F.transform(_fields(F.regexp_extract(F.col("body"), _RECORD, 0)),
-                         lambda h: F.upper(parsing.strip_blanks(h)))
+    header = header_names(F.regexp_extract(F.col("body"), _RECORD, 0))
     lines = files.select("file_name", "body", header.alias("header")).select(
         "file_name", "header", F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0)).alias("_i", "_record"))
-    return lines.where(F.col("_i") > 0).select(
-        "file_name", F.col("_i").cast("int").alias(number), "header",
-        F.explode(F.array(_fields(F.col("_record")))).alias("fields"))
+    return with_fields(lines.where(F.col("_i") > 0), F.col("_record"),
+                       "file_name", F.col("_i").cast("int").alias(number), "header")
+
+
+def header_names(line: Column) -> Column:
+    """The upper-cased column names of a header line."""
+    return F.transform(_fields(line), lambda h: F.upper(parsing.strip_blanks(h)))
+
+
+def with_fields(lines: DataFrame, record: Column, *keep) -> DataFrame:
+    """The ``keep`` columns and the text ``fields`` of each line's ``record``."""
+    return lines.select(*keep, F.explode(F.array(_fields(record))).alias("fields"))
 
 
 def field(name: str) -> Column:
@@ -65,21 +73,26 @@ def field(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
-def _raw_fields(recs: DataFrame, number: str, names) -> DataFrame:
+def _raw_fields(recs: DataFrame, keys, names) -> DataFrame:
     """Record text per named column, looked up once so later parsing steps
     refer to a column instead of repeating the lookup."""
-    return recs.select("file_name", number, *[field(n).alias(n) for n in names])
+    return recs.select(*keys, *[field(n).alias(n) for n in names])
 
 
 def scan_ledger_exports(files: DataFrame) -> DataFrame:
     """Typed ledger rows of every export file, with ``line_no`` and the
     transaction time as written (``transaction_on_text``)."""
-    raw = _raw_fields(records(files, "line_no"), "line_no", LEDGER_HEADER)
-    texts = raw.select("file_name", "line_no",
+    return typed_ledger(records(files, "line_no"), "file_name", "line_no")
+
+
+def typed_ledger(recs: DataFrame, *keys: str) -> DataFrame:
+    """Typed ledger rows of ``recs`` (``header`` and ``fields``), after the ``keys``."""
+    raw = _raw_fields(recs, keys, LEDGER_HEADER)
+    texts = raw.select(*keys,
                        *[parsing.null_if_token(F.col(n)).alias(n) for n in LEDGER_HEADER],
                        F.col("TRANSACTION_ON").alias("transaction_on_text"))
     return texts.select(
-        "file_name", "line_no",
+        *keys,
         parsing.parse_integer(F.col("COMPANY_ID")).alias("company_id"),
         parsing.parse_integer(F.col("FF_ID")).alias("ff_id"),
         parsing.parse_instant(F.col("TRANSACTION_ON")).alias("transaction_on"),
@@ -97,7 +110,7 @@ _NUMBERS = ("MONTHS_AGE", "NO_OF_EMPLOYEES", "GPV_2YEARS", "PROJECTS_2YEARS", "P
 def scan_account_exports(files: DataFrame) -> DataFrame:
     """Typed account rows of every export file, with ``record_no``; text
     fields keep line breaks, blanks and case exactly."""
-    raw = _raw_fields(records(files, "record_no"), "record_no", ACCOUNT_HEADER)
+    raw = _raw_fields(records(files, "record_no"), ("file_name", "record_no"), ACCOUNT_HEADER)
     texts = raw.select("file_name", "record_no",
                        *[parsing.null_if_exact_token(F.col(n)).alias(n) for n in ACCOUNT_HEADER])
     return texts.select(
