@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundguard.config import COLLATERAL, KEY, LABEL, PAID, REFUNDED, RISK, VENDOR, FeatureConfig
+from refundguard.config import COLLATERAL, KEY, LABEL, PAID, REFUNDED, RISK, VENDOR, FeatureConfig, ModelConfig
 from refundguard.functions.arithmetic import guarded_ratio
 from refundguard.operators import evaluation, model as classifier, policy, timeline
 from refundguard.plans.modeling import TrainedRun, train_on, train_risk_model
@@ -16,10 +16,11 @@ from refundguard.plans.training import scoring_frame
 from refundguard.session import work_dir
 
 
-def train_before(ledger: DataFrame, accounts: DataFrame, cutoff: dt.datetime, end: dt.datetime) -> TrainedRun:
+def train_before(ledger: DataFrame, accounts: DataFrame, cutoff: dt.datetime, end: dt.datetime,
+                 config: ModelConfig = ModelConfig()) -> TrainedRun:
     """Trains on ledger rows before ``end`` only: history up to ``cutoff``, labels after it."""
     return train_on(timeline.history(ledger, end), accounts, work_dir(ledger.sparkSession, "refund_model"),
-                    FeatureConfig(cutoff=cutoff, reference_date=cutoff))
+                    FeatureConfig(cutoff=cutoff, reference_date=cutoff), config)
 
 
 def later_refunds(ledger: DataFrame, since: dt.datetime) -> DataFrame:
@@ -48,15 +49,15 @@ def collateral_backtest(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 
 def retrain_comparison(spark: SparkSession, data_dir: str, saved_cutoff: dt.datetime = dt.datetime(2023, 7, 1),
                        cutoff: dt.datetime = dt.datetime(2024, 1, 1),
-                       as_of: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+                       as_of: dt.datetime = dt.datetime(2024, 7, 1), config: ModelConfig = ModelConfig()) -> DataFrame:
     """Quality of an older saved model and of one retrained on newer rows, on
     the refunds after ``as_of``. The older model has seen the ledger up to
     ``cutoff``, the retrained one up to ``as_of``; each is saved in a folder of
     its own and loaded from there."""
     tables = TableFolder(spark, data_dir)
     ledger, accounts = tables.ledger(), tables.accounts()
-    runs = {"saved": train_before(ledger, accounts, saved_cutoff, cutoff),
-            "retrained": train_before(ledger, accounts, cutoff, as_of)}
+    runs = {"saved": train_before(ledger, accounts, saved_cutoff, cutoff, config),
+            "retrained": train_before(ledger, accounts, cutoff, as_of, config)}
     truth = timeline.refund_labels(ledger, as_of)
     older, newer = (_quality(name, run, ledger, accounts, truth, as_of) for name, run in runs.items())
     return older.unionByName(newer)

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from refundguard.plans.backtest import calibration, later_refunds
+from refundguard.config import ModelConfig
+from refundguard.plans.backtest import calibration, later_refunds, retrain_comparison
 from refundguard.plans.modeling import recommendation_changes
 
 
@@ -30,3 +31,12 @@ def test_changes_compare_the_highest_rows(spark):
     rows = {r.COMPANY_ID: r for r in recommendation_changes(before, now).collect()}
     assert {k: r.change for k, r in rows.items()} == {1: "lowered", 2: "raised", 3: "unchanged", 4: "new"}
     assert rows[4].previous_collateral_pct is None and rows[1].previous_refund_risk == 0.6
+
+
+@pytest.mark.slow
+def test_both_models_score_the_same_rows(spark, sf001):
+    saved, retrained = retrain_comparison(spark, sf001, config=ModelConfig(max_iter=2, max_depth=3)).collect()
+    assert (saved.model, retrained.model) == ("saved", "retrained")
+    assert (saved.n_rows, saved.n_positive) == (retrained.n_rows, retrained.n_positive)
+    assert saved.n_rows > saved.n_positive > 0
+    assert min(saved.roc_auc, retrained.roc_auc) >= 0.6
