@@ -10,15 +10,22 @@ count. Two signatures then agree in a component with exactly the probability
 of their bags' similarity. Points come in order of time, so a process stops as
 soon as it can no longer win a component.
 
-Documents with equal bands of a signature are compared text by text. Linked
-documents form a class, named by its smallest ``doc_id``.
+Documents that share a bucket, an equal band of their signatures, are candidates.
+Buckets with the same most connected member are searched together, as they hold
+much the same documents. Linked documents form a class, named by its smallest
+``doc_id``.
+
+A class needs only enough links to hold together. A search compares one document
+at a time with all others and ends when the documents not yet compared are all in
+one class: every pair is then compared or in the same class already.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +38,10 @@ from refundguard.llm.tables import read_table, saved, text_or_empty
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
-SMALL_BUCKET = 8
 _COMPONENTS = BANDS * BAND_ROWS
 _SLICE_WORDS = 500_000
+_PART_WORDS = 500_000
+_LINKS = 10_000
 _KEPT_WORDS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
@@ -135,6 +143,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lists = [k if w else [] for k, w in zip(keys, words, strict=True)]
                 part = batch.slice(start, len(words))
                 yield pa.record_batch({"doc_id": part["doc_id"], "copy_a": part["copy_a"], "copy_b": part["copy_b"],
+                                       "words": pa.array([len(w) for w in words], pa.int64()),
                                        "bands": pa.array(lists, pa.list_(pa.int64()))})
                 words, start, held = [], i + 1, 0
 
@@ -152,64 +161,74 @@ def similarity(one: Counter, other: Counter) -> float:
     return shared / max(one.total() + other.total() - shared, 1)
 
 
-def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    name, held = None, Counter()
-    for batch in batches:
-        keep = []
-        for a, text_a, text_b in zip(*(batch[c].to_pylist() for c in ("a", "text_a", "text_b")), strict=True):
-            if a != name:
-                name, held = a, bag(text_a)
-            keep.append(similarity(held, bag(text_b)) >= SIMILARITY)
-        yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(keep, pa.bool_()))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b") \
-        .mapInArrow(_similar_pairs, "a long, b long")
-
-
-def _linked_classes(spark: SparkSession, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id, class_id`` of the linked documents among the ``key, id`` members
-    of the buckets.
-
-    In a bucket of up to ``SMALL_BUCKET`` members every pair is compared. In a
-    larger one all members are compared with two leaders: the one that meets
-    most others over all buckets, which tends to be the text the others derive
-    from, and one by hash. Members similar to a leader are done; the others meet
-    again in narrower buckets, of one more equal band each, and so on until none
-    are left.
-    """
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
-    met = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("met"))
-    members = saved(spark, members.join(met, "id").withColumn("last", F.col("key")), "near-members")
-    bands = members.select("id", F.col("key").alias("band"))
-    links = []
+def connecting_links(texts: list[str], hashes: dict[str, int]) -> list[tuple[int, int]]:
+    """Places of similar texts, just enough pairs to connect all texts that any
+    pairs of similar ones connect."""
+    text, shingle, count = shingles([t.lower().split() for t in texts], hashes)
+    begins = np.searchsorted(text, np.arange(len(texts) + 1))
+    total = np.bincount(text, count, len(texts))
+    _, code, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+    by_code, starts = np.argsort(code, kind="stable"), np.cumsum(holders) - holders
+    # Texts whose shingles are common here come first, as they tend to link most others.
+    common = np.bincount(text, count * holders[code], len(texts)) / np.maximum(total, 1)
+    waiting = np.argsort(-common, kind="stable")
+    label, links, one = np.arange(len(texts)), [], waiting[0]
     while True:
-        order = F.xxhash64("id")
-        leaders = members.groupBy("key").agg(
-            F.count("*").alias("n"), F.max(F.struct("met", order, "id"))["id"].alias("central"),
-            F.max(F.struct(order, "id"))["id"].alias("other")).where("n > 1")
-        shared = saved(spark, members.join(leaders, "key"), "near-buckets")
-        small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
-        every = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key") \
-            .where("a < b").select("a", "b")
-        led = large.select("id", F.explode(F.array("central", "other")).alias("leader")).where("id != leader") \
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        pairs = saved(spark, every.union(led).distinct(), "near-pairs")
-        found = saved(spark, _verified(pairs, texts), "near-links")
-        links.append(found)
-        both = found.select("a", "b").union(found.select("b", "a"))
-        linked = lambda leader: both.select(F.col("a").alias("id"), F.col("b").alias(leader))
-        followers = large.where("id != central and id != other")
-        open_ = followers.join(linked("central"), ["id", "central"], "left_anti") \
-            .join(linked("other"), ["id", "other"], "left_anti")
-        narrower = open_.select("key", "id", "met", "last").join(bands, "id").where("band > last").select(
-            F.xxhash64("key", "band").alias("key"), "id", "met", F.col("band").alias("last"))
-        members = saved(spark, narrower, "near-open")
-        if members.isEmpty():
-            return connected(spark, reduce(DataFrame.union, links))
+        own = slice(begins[one], begins[one + 1])
+        held = holders[code[own]]
+        at = by_code[np.repeat(starts[code[own]] - np.cumsum(held) + held, held) + np.arange(held.sum())]
+        shared = np.bincount(text[at], np.minimum(count[at], np.repeat(count[own], held)), len(texts))
+        near = shared / np.maximum(total + total[one] - shared, 1) >= SIMILARITY
+        joined, members = np.unique(np.where(near, label, label[one]), return_index=True)
+        links += [(int(one), int(m)) for m in members[joined != label[one]]]
+        label[np.isin(label, joined)] = label[one]
+        waiting = waiting[waiting != one]
+        apart = waiting[label[waiting] != np.argmax(np.bincount(label[waiting], minlength=1))]
+        if not len(apart):
+            return links
+        one = apart[0]
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, links = _WordHashes(), []
+    rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("search", "id", "text")), strict=True))
+    packed = lambda: pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
+                                      "b": pa.array([b for _, b in links], pa.int64())})
+    for _, group in groupby(rows, itemgetter(0)):
+        _, ids, texts = zip(*group, strict=True)
+        links += [(ids[a], ids[b]) for a, b in connecting_links(texts, hashes)]
+        if len(links) >= _LINKS:
+            yield packed()
+            links = []
+    yield packed()
+
+
+def _searches(spark: SparkSession, members: DataFrame, part_words: int) -> DataFrame:
+    """``search, id``: the documents to search together, from the ``key, id,
+    words, n`` of the buckets' members.
+
+    Every two documents of a bucket meet in a search. If the documents of one
+    have more than ``part_words`` words, they are dealt into parts, and every
+    two parts are searched by themselves.
+    """
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    central = members.join(met, "id").groupBy("key").agg(
+        F.max(F.struct("met", F.xxhash64("id"), "id"))["id"].alias("central"))
+    together = saved(spark, members.join(central, "key").select("central", "id", "words").distinct(), "near-together")
+    sizes = together.groupBy("central").agg(
+        F.least(F.count("*"), F.ceil(F.sum("words") / part_words)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
+    return together.join(sizes, "central").withColumn("part", part).withColumn("other", F.explode(others)) \
+        .select(F.xxhash64("central", F.least("part", "other"), F.greatest("part", "other")).alias("search"), "id")
+
+
+def _linked_classes(spark: SparkSession, members: DataFrame, texts: DataFrame, part_words: int) -> DataFrame:
+    """``id, class_id`` of the linked documents among the members of the buckets."""
+    found = _searches(spark, members, part_words).join(texts, "id").repartition("search").sortWithinPartitions("search") \
+        .select("search", "id", "text").mapInArrow(_search, "a long, b long").where("a != b")
+    return connected(spark, saved(spark, found, "near-links"))
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -231,7 +250,7 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "class_id")
 
 
-def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, docs: DataFrame, part_words: int = _PART_WORDS) -> DataFrame:
     """``doc_id, class_id`` of every document, and ``copies``, the number of
     documents with exactly its text.
 
@@ -243,18 +262,18 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("copy_a"),
                         F.xxhash64(F.lit(1), text).alias("copy_b"))
     signed = saved(spark, known.mapInArrow(
-        _signed, "doc_id long, copy_a long, copy_b long, bands array<long>"), "near-signatures")
+        _signed, "doc_id long, copy_a long, copy_b long, words long, bands array<long>"), "near-signatures")
     copies = ["copy_a", "copy_b"]
     groups = signed.groupBy(*copies).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     groups = saved(spark, groups, "near-copies")
     firsts = groups.where("id is not null")
     members = signed.withColumnRenamed("doc_id", "id").join(firsts, ["id", *copies], "left_semi") \
-        .select(F.explode("bands").alias("key"), "id").distinct()
+        .select(F.explode("bands").alias("key"), "id", "words").distinct()
     buckets = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(spark, members.join(buckets.select("key"), "key", "left_semi"), "near-members")
+    members = saved(spark, members.join(buckets, "key"), "near-members")
     wanted = saved(spark, members.select("id").distinct(), "near-candidates")
     texts = saved(spark, known.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi"), "near-texts")
-    classes = _linked_classes(spark, members, texts)
+    classes = _linked_classes(spark, members, texts, part_words)
     named = groups.join(classes, "id", "left").select(*copies, "copies", F.coalesce("class_id", "id").alias("class_id"))
     return signed.select("doc_id", *copies).join(named, copies).select("doc_id", "class_id", "copies")
 

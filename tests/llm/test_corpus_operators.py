@@ -96,6 +96,29 @@ def test_near_duplicates_share_a_class(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 12]
 
 
+def test_copies_of_copies_share_the_classes_of_all_pairs(spark):
+    rng = random.Random(11)
+    base = sentence(rng, 200).split()
+    texts = [" ".join(base)]
+    for _ in range(60):
+        copy = list(base)
+        first, *further = rng.sample(range(5, 195, 10), 5)
+        for places in ([first], further):
+            for at in places:
+                copy[at] = sentence(rng, 1)
+            texts.append(" ".join(copy))
+    bags = [near_duplicates.bag(t) for t in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if expected[a] != expected[b] and near_duplicates.similarity(bags[a], bags[b]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if e == high else e for e in expected]
+    for options in ({}, {"part_words": 5_000}):
+        rows = near_duplicates.near_duplicate_classes(spark, documents(spark, texts), **options).collect()
+        assert [r.class_id for r in sorted(rows)] == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     counts = rng.integers(0, 9, size=(2, 300))
