@@ -94,10 +94,9 @@ class WordEncoder:
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
-        spaces, breaks = text.count(" "), text.count("\n")
-        if len(text.split()) != spaces + breaks + 1 or any(t in text for t in self.whole):
+        if " ".join(text.split()) != text.replace("\n", " ") or any(t in text for t in self.whole):
             return self._plain(text)
-        words = text.replace("\n", " \n ").split(" ") if breaks else text.split(" ")
+        words = text.replace("\n", " \n ").split(" ")
         spaced, after_break, known = [], True, self.known.get
         for word in words:
             if word == "\n":

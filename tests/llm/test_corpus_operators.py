@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
 from refundguard.llm import (
     decontamination,
@@ -176,6 +177,16 @@ def test_token_ids_round_trip():
         assert (token_files.unpack_ids(*token_files.pack_ids(ids), len(ids)) == ids).all()
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    tokenizer = Tokenizer(models.BPE())
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.train_from_iterator(["a\n\n\nb  c\t\td the then"] * 20, trainers.BpeTrainer(
+        vocab_size=300, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    encode = token_files.WordEncoder(tokenizer.to_str())
+    for text in ("a\tb\tc\n\n\nd", "a\u00a0b\u00a0c\n\n\nd", "a\tb  c", "the then\nthe a", " the", "the\n", "\n", ""):
+        assert np.frombuffer(encode(text), dtype="<u4").tolist() == tokenizer.encode(text).ids, repr(text)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     texts = [sentence(rng, rng.randint(1, 30)) for _ in range(400)]
