@@ -34,7 +34,7 @@ def longest_first(sizes: dict, shards: int) -> dict:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every document.
+    """``doc_id, size, text_crc32, text_hash, shard, slot`` for every document.
 
     ``size`` is the UTF-8 length of the text plus one separator byte; a null
     text has none and stays with the empty texts. ``slot`` numbers the
@@ -65,12 +65,17 @@ def assign_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS) ->
         .select("shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("doc_id", "_group"))
     return placed.withColumn("_row", within).join(F.broadcast(cells), ["shard", "_cell"]) \
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("_before") + F.col("_row") - 1).alias("slot"))
+        .select("doc_id", "size", "text_crc32", F.col("_group").alias("text_hash"), "shard", (F.col("_before") + F.col("_row") - 1).alias("slot"))
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write each document to the folder of its shard, ``path/shard=N``."""
-    docs.join(assigned.select("doc_id", "shard"), "doc_id") \
+    """Write each document to the folder of its shard, ``path/shard=N``.
+
+    The text decides the shard, so documents without an id of their own are
+    written once too.
+    """
+    shard_of = assigned.select("text_hash", "shard").distinct()
+    docs.join(shard_of, F.xxhash64(text_or_empty()) == shard_of["text_hash"]).drop(shard_of["text_hash"]) \
         .write.partitionBy("shard").parquet(path)
 
 

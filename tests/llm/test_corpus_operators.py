@@ -202,6 +202,18 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+def test_shards_hold_every_row_once(spark):
+    from refundguard.session import work_dir
+    rng = random.Random(12)
+    rows = [(rng.choice([None, 1, 2]), rng.choice([None, "", sentence(rng, 9)])) for _ in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    path = work_dir(spark, "shards-test") + "/files"
+    sharding.write_shards(docs, sharding.assign_shards(spark, docs, 4), path)
+    written = spark.read.parquet(path)
+    assert written.columns == ["doc_id", "text", "shard"]
+    assert sorted(map(repr, rows)) == sorted(repr((r.doc_id, r.text)) for r in written.collect())
+
+
 def test_benchmark_matches_are_whole(spark):
     rng = random.Random(9)
     items = [sentence(rng, 25), sentence(rng, 4), None, ""]
