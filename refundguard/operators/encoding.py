@@ -236,16 +236,23 @@ class Manifest:
         return Manifest(tuple((r.position, r.name, r.kind, r.field, r.category) for r in rows))
 
 
-def align_features(features: DataFrame, manifest: Manifest, keep: tuple[str, ...] = ()) -> DataFrame:
+def align_features(features: DataFrame, manifest: Manifest, keep: tuple[str, ...] = (),
+                   encoded_with: Vocabulary | None = None) -> DataFrame:
     """Conform ``features`` to ``manifest``: missing columns become INT 0,
     extra columns go, order is the manifest's; nulls stay null.
 
+    Indicators correspond by field and exact category value in the vocabulary
+    that ``features`` were encoded with, as one value can have different column
+    names in two vocabularies. Without it all columns correspond by name.
     Columns named in ``keep`` (labels, hidden peer columns) are carried after
     the manifest columns when present.
     """
     present = set(features.columns)
-    cols = [F.col(quoted(n)) if n in present else F.lit(0).cast("int").alias(n)
-            for n in manifest.names]
+    encoded = None if encoded_with is None else {(e.field, e.value): e.column_name for e in encoded_with.entries}
+    cols = []
+    for _, name, kind, field, category in manifest.rows:
+        source = encoded.get((field, category)) if encoded is not None and kind == "indicator" else name
+        cols.append((F.col(quoted(source)) if source in present else F.lit(0).cast("int")).alias(name))
     cols += [F.col(k) for k in keep if k in present]
     return features.select(*cols)
 

@@ -50,6 +50,20 @@ def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 4
     return ranked.select(*labelled.columns, (F.col("_rank") <= F.col("_k")).alias("is_test"))
 
 
+def random_positions(rows: DataFrame, order: Column, out: str) -> DataFrame:
+    """``rows`` numbered from 0 in the order of a 64-bit hash, in ``out``.
+
+    Rows are numbered inside ranges of the hash, after the rows of the ranges
+    before; no task sorts the whole table.
+    """
+    ranged = rows.withColumn("_h", order).withColumn("_b", F.shiftright(F.col("_h"), 64 - _BUCKET_BITS))
+    totals = ranged.groupBy("_b").agg(F.count("*").alias("_bn"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy("_b").orderBy("_h")) - 1
+    return ranged.join(F.broadcast(offsets), "_b").withColumn(out, place).drop("_h", "_b", "_offset")
+
+
 def approx_stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,
                             key: str = VENDOR) -> DataFrame:
     """Adds ``is_test``: each vendor is test with probability ``test_share``,
@@ -140,15 +154,17 @@ def _quantile_buckets(df: DataFrame, col: str, buckets: int, out: str) -> DataFr
     return ranged.withColumn(out, F.col("_bucket").cast("int")).drop("_bucket")
 
 
-def _class_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
-    return scored.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("_s")).agg(
+def _class_counts(scored: DataFrame, score: str, label: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return scored.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
 
 
-def roc_auc(scored: DataFrame, score: str, label: str = LABEL, buckets: int = 1024) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str, label: str = LABEL, buckets: int = 1024,
+            by: tuple[str, ...] = ()) -> DataFrame:
     """Exact area under the ROC curve, ties counted half: one row
-    (n_pos, n_neg, roc_auc), null AUC when a class is empty.
+    (n_pos, n_neg, roc_auc), null AUC when a class is empty; with ``by``, one
+    row per group.
 
     Rows are first reduced to one per distinct score. Each positive score
     needs the number of negatives below it. Distinct scores are cut into
@@ -158,26 +174,26 @@ def roc_auc(scored: DataFrame, score: str, label: str = LABEL, buckets: int = 10
     table of range totals, and the running sum inside a range is a window
     over that range only.
     """
-    g = _quantile_buckets(_class_counts(scored, score, label), "_s", buckets, "_b")
-    totals = g.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    g = _quantile_buckets(_class_counts(scored, score, label, by), "_s", buckets, "_b")
+    totals = g.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("_off") + F.coalesce(F.sum("_neg").over(inside), F.lit(0))
-    contrib = g.join(F.broadcast(offsets), "_b").select(
-        "_pos", "_neg", (F.col("_pos") * (below + F.col("_neg") / F.lit(2.0))).alias("_c")
+    contrib = g.join(F.broadcast(offsets), [*by, "_b"]).select(
+        *by, "_pos", "_neg", (F.col("_pos") * (below + F.col("_neg") / F.lit(2.0))).alias("_c")
     )
-    return _auc_row(contrib)
+    return _auc_row(contrib, by)
 
 
-def _auc_row(contrib: DataFrame) -> DataFrame:
-    out = contrib.agg(
+def _auc_row(contrib: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    out = contrib.groupBy(*by).agg(
         F.coalesce(F.sum("_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.sum("_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.sum("_c").alias("_area"),
     )
     pairs = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
-    return out.select("n_pos", "n_neg", F.when(pairs > 0, F.col("_area") / pairs).alias("roc_auc"))
+    return out.select(*by, "n_pos", "n_neg", F.when(pairs > 0, F.col("_area") / pairs).alias("roc_auc"))
 
 
 def approx_roc_auc(scored: DataFrame, score: str, label: str = LABEL,

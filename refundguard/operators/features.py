@@ -75,6 +75,11 @@ def vendor_features(
 
     grouped = past.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias(VENDOR)).agg(*aggs)
 
+    return grouped.select(VENDOR, *feature_columns(ref, windows))
+
+
+def feature_columns(ref: Column, windows: tuple[tuple[str, int], ...] | None) -> list[Column]:
+    """The features, from one row of sums and counts per vendor."""
     total_paid = money(F.coalesce(F.col("sum_paid"), F.lit(0)))
     total_refunded = money(F.coalesce(F.col("sum_refunded"), F.lit(0)))
     active_days = elapsed_days(F.col("last_ts"), F.col("first_ts"))
@@ -82,7 +87,6 @@ def vendor_features(
     recent_paid = money(_sum_or_zero(F.col("recent_paid"), has_recent))
     recent_refunded = money(_sum_or_zero(F.col("recent_refunded"), has_recent))
     cols = [
-        F.col(VENDOR),
         F.col("n_ff").alias("num_transactions"),
         total_paid.alias("total_payment_usd"),
         total_refunded.alias("total_refunded_usd"),
@@ -110,7 +114,7 @@ def vendor_features(
             _sum_or_zero(F.col(f"w{days}_disputes"), present).cast("bigint"),
         )
         cols += [v.alias(f"last_{name}_days_{s}") for v, s in zip(values, TRAILING_SUFFIXES)]
-    return grouped.select(*cols)
+    return cols
 
 
 def transaction_features(ledger: DataFrame, config: FeatureConfig) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundguard.config import COLLATERAL, COMPACT, LABEL, RISK, TRAINING, VENDOR, FeatureConfig, ModelConfig, PolicyConfig
-from refundguard.operators import encoding, evaluation, model as classifier, policy
+from refundguard.operators import encoding, evaluation, importance, model as classifier, policy
 from refundguard.operators.encoding import Manifest
 from refundguard.plans.evaluation import labelled_vendors
 from refundguard.plans.scoring import recommend_for
@@ -167,6 +167,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(model, before, "score_after").select(VENDOR, "score_before", "score_after")
 
 
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the holdout ROC AUC falls without each of the classifier's inputs."""
+    run = train(spark, data_dir)
+    return importance.auc_drops(run.model, run.manifest, run.holdout())
+
+
 def predict_refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring-table row scored by the fitted classifier."""
     run = train(spark, data_dir)
@@ -202,7 +208,7 @@ def rescore_with_saved_model(spark: SparkSession, data_dir: str, model_folder: s
     """A later scoring run: as ``recommend_with_saved_model``, then compared
     with the recommendations that an earlier run wrote to ``previous``."""
     current = recommend_with_saved_model(spark, data_dir, model_folder, output)
-    earlier = spark.read.option("header", True).csv(previous).select(
+    earlier = spark.read.option("header", True).csv(sinks.current_run(spark, previous)).select(
         F.col(VENDOR).cast("bigint"), F.col(RISK).cast("double"), F.col(COLLATERAL).cast("double"))
     return recommendation_changes(earlier, current)
 

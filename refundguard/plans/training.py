@@ -50,7 +50,7 @@ def scoring_frame(ledger: DataFrame, accounts: DataFrame, manifest: Manifest,
     vocab = encode_with or manifest.vocabulary()
     joined = encoding.join_accounts(feats, accounts, vocab, peer_columns=peer_columns)
     keep = encoding.PEER_COLUMNS if peer_columns else ()
-    return encoding.align_features(joined, manifest, keep=keep)
+    return encoding.align_features(joined, manifest, keep=keep, encoded_with=vocab)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -58,8 +58,9 @@ def records(files: DataFrame, number: str) -> DataFrame:
 
 
 def header_names(line: Column) -> Column:
-    """The upper-cased column names of a header line."""
-    return F.transform(_fields(line), lambda h: F.upper(parsing.strip_blanks(h)))
+    """The upper-cased column names of a header line, which may begin with a
+    byte-order mark."""
+    return F.transform(_fields(F.regexp_replace(line, "^\ufeff", "")), lambda h: F.upper(parsing.strip_blanks(h)))
 
 
 def with_fields(lines: DataFrame, record: Column, *keep) -> DataFrame:

@@ -48,3 +48,15 @@ def test_account_text_keeps_lines_and_blanks(spark, tmp_path):
     rows = {r.company_id: r for r in csv_files.load_accounts_csv(spark, str(tmp_path)).collect()}
     assert (rows[7].address, rows[7].company_type, rows[7].account_id) == ('1 Some "Long" Road,\nTown', " NA ", 70)
     assert (rows[8].address, rows[8].file_name) == (None, "accounts.csv")
+
+
+def test_byte_order_marks_are_not_part_of_the_first_name(spark, tmp_path):
+    from refundguard.sources import exports
+    accounts = '"COMPANY_ID",ACCOUNT_ID\n7,70\n'
+    for name, text, load in (("ledger", ONE, csv_files.load_ledger_csv), ("accounts", accounts, csv_files.load_accounts_csv)):
+        (tmp_path / name).write_text("﻿" + text, newline="")
+        assert {r.company_id for r in load(spark, str(tmp_path / name)).collect()} <= {1, 2, 7}
+    stored = spark.createDataFrame([("x", "﻿" + ONE)], "file_name string, body string")
+    assert [r.company_id for r in exports.scan_ledger_exports(stored).collect()] == [1, 1, 2]
+    stored = spark.createDataFrame([("x", "﻿" + accounts)], "file_name string, body string")
+    assert [r.company_id for r in exports.scan_account_exports(stored).collect()] == [7]

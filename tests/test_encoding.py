@@ -106,3 +106,16 @@ def test_scoring_table_anchor(spark, sf001):
     score = training.scoring_table(spark, sf001)
     assert score.agg(F.min("days_since_last_txn")).first()[0] == 0
     assert score.where("recent_txns IS NOT NULL").count() > 0
+
+
+def test_alignment_follows_categories_not_names(spark):
+    """'tutor' is COMPANY_TYPE_tutor__3 beside 'TUTOR' and 'Tutor', and __2 without one of them."""
+    acc = accounts(spark, [(i, i, t, None, 1.0) for i, t in enumerate(["TUTOR", "Tutor", "tutor", None])])
+    manifest = Manifest.build([], encoding.fit_vocabulary(acc.where("company_type IS DISTINCT FROM 'Tutor'")))
+    encoded_with = encoding.fit_vocabulary(acc.where("company_type IS DISTINCT FROM 'TUTOR'"))
+    features = acc.select(F.col("company_id").alias("COMPANY_ID"))
+    rows = encoding.align_features(encoding.join_accounts(features, acc, encoded_with), manifest, encoded_with=encoded_with)
+    named = {e.value: e.column_name for e in manifest.vocabulary().of("COMPANY_TYPE")}
+    found = {r["COMPANY_ID"]: [r[named[v]] for v in ("TUTOR", "tutor", None)] for r in rows.collect()}
+    assert rows.columns == manifest.names
+    assert found == {0: [0, 0, 0], 1: [0, 0, 0], 2: [0, 1, 0], 3: [0, 0, 1]}
