@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundguard.llm.tables import read_table
+from refundguard.llm.tables import pass_few_rows, read_table
 
 WINDOW = 10
 SHARD_WORDS = 1_000_000
@@ -169,6 +169,7 @@ def matcher(spark: SparkSession, benchmark: DataFrame, window: int = WINDOW):
     The benchmark reaches the tasks in blocks of at most about
     ``BLOCK_BYTES`` of text each, however large it is.
     """
+    pass_few_rows(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").isNotNull())
     volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(volume / BLOCK_BYTES))

@@ -33,16 +33,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundguard.llm.tables import read_table, saved, text_or_empty
+from refundguard.llm.tables import pass_few_rows, read_table, saved, text_or_empty
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
 _COMPONENTS = BANDS * BAND_ROWS
-_SLICE_WORDS = 500_000
-_PART_WORDS = 500_000
+_SLICE_WORDS = 100_000
+_PART_WORDS = 200_000
 _LINKS = 10_000
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 _ODD = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -98,7 +98,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     streams = []
     low, width = 0, 1
     while len(text):
-        seed = _mixed(shingle + np.uint64(width * int(_STEP) & _MASK))
+        seed = _mixed(shingle + np.uint64((low + 1) * int(_STEP) & _MASK))  # its own for each range
         streams.append((text, seed, np.full(len(text), low), np.full(len(text), width), count))
         low, width = low + width, max(low + width, 1)
         more = count > low
@@ -134,11 +134,10 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     for batch in batches:
         words, start, held = [], 0, 0
-        texts = batch["text"].to_pylist()
-        for i, text in enumerate(texts):
-            words.append(text.lower().split())
+        for i in range(batch.num_rows):
+            words.append(batch["text"][i].as_py().lower().split())
             held += len(words[-1])
-            if held >= _SLICE_WORDS or i == len(texts) - 1:
+            if held >= _SLICE_WORDS or i == batch.num_rows - 1:
                 keys = band_keys(signatures(*shingles(words, hashes), len(words)))
                 lists = [k if w else [] for k, w in zip(keys, words, strict=True)]
                 part = batch.slice(start, len(words))
@@ -258,6 +257,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, part_words: int
     null ``doc_id`` belong to the class of their text, if others have it, and
     otherwise to none (null).
     """
+    pass_few_rows(spark)
     text = text_or_empty()
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("copy_a"),
                         F.xxhash64(F.lit(1), text).alias("copy_b"))

@@ -23,5 +23,13 @@ def saved(spark: SparkSession, rows: DataFrame, job: str, compression: str = "sn
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def pass_few_rows(spark: SparkSession) -> None:
+    """Let tasks pass texts to Python in batches of 1,000 rows instead of Spark's
+    default of 10,000, since texts can be long. Another setting of yours stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, "1000")
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))

@@ -21,15 +21,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refundguard.llm.tables import read_table, saved
+from refundguard.llm.tables import pass_few_rows, read_table, saved
 
 TRAINING_ROWS = 20_000
-MAX_FEATURES = 400
 MIN_TOXIC_TEXTS = 5
 REJECT_FROM = 0.5
 
@@ -73,38 +72,38 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                    "toxic": pa.array([int(toxic > 0)] * len(found), pa.int32())})
 
 
-def typical_features(sample: DataFrame, most: int = MAX_FEATURES) -> list[str]:
-    """The features that mark toxic texts best, by how many have them and how
-    much rarer they are elsewhere."""
+def typical_features(sample: DataFrame) -> list[str]:
+    """All features that at least ``MIN_TOXIC_TEXTS`` toxic texts have and that
+    are much rarer elsewhere. The bounded sample bounds their number."""
     toxic, ordinary = sample.select(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
     odds = F.log(((F.col("in_toxic") + 0.5) / (toxic + 1)) / ((F.col("in_ordinary") + 0.5) / (ordinary + 1)))
     return [r["feature"] for r in (
         sample.select("text", "toxic").mapInArrow(_feature_rows, "feature string, toxic int")
         .groupBy("feature").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary"))
         .where(F.col("in_toxic") >= MIN_TOXIC_TEXTS).where(odds > math.log(4))
-        .orderBy((odds * F.col("in_toxic")).desc(), "feature").limit(most).collect())]
+        .orderBy("feature").collect())]
 
 
-def fit_ordinal(graded: DataFrame, size: int, grades: int) -> tuple[np.ndarray, list[float]]:
-    """Weights and thresholds from ``found`` (indexes of a row's features,
-    below ``size``) and ``grade`` (0 to ``grades``).
+def fit_ordinal(graded: DataFrame, names: list[str], grades: int) -> tuple[np.ndarray, list[float]]:
+    """Weights and thresholds from ``found`` (the features of a row that are
+    among ``names``) and ``grade`` (0 to ``grades``).
 
     Every row is used once per threshold, with the question "is the grade at
     least k?" and a marker of k, so one logistic regression fits the shared
     weights and all thresholds together.
     """
-    @F.udf(VectorUDT())
-    def stacked(found, k):
-        return Vectors.sparse(size + grades, sorted({*found, size + k - 1}), [1.0] * (len(set(found)) + 1))
-
-    rows = graded.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(grades)))).select(
-        stacked("found", "k").alias("features"), (F.col("grade") >= F.col("k")).cast("double").alias("label"))
+    marker = lambda k: F.concat(F.lit("grade "), k.cast("string"))
+    asked = graded.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(grades)))).select(
+        F.array_append("found", marker(F.col("k"))).alias("found"), (F.col("grade") >= F.col("k")).cast("double").alias("label"))
+    markers = [f"grade {k}" for k in range(1, grades + 1)]
+    vectors = CountVectorizerModel.from_vocabulary([*names, *markers], inputCol="found", outputCol="features", binary=True)
+    rows = vectors.transform(asked).select("features", "label").cache()
     fitted = LogisticRegression(
-        regParam=2e-4, elasticNetParam=0.5, maxIter=60, standardization=False, fitIntercept=True).fit(rows.cache())
+        regParam=2e-4, elasticNetParam=0.5, maxIter=60, standardization=False, fitIntercept=True).fit(rows)
     rows.unpersist()
     weights = fitted.coefficients.toArray()
-    cuts = weights[size:] + fitted.intercept
-    return weights[:size], sorted(cuts.tolist(), reverse=True)
+    cuts = weights[len(names):] + fitted.intercept
+    return weights[:len(names)], sorted(cuts.tolist(), reverse=True)
 
 
 def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
@@ -114,23 +113,24 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows: int = T
     names = typical_features(sample)
     if not names:
         return SeverityModel({}, ())
-    place = {name: i for i, name in enumerate(names)}
+    typical = set(names)
 
-    @F.pandas_udf("found array<int>, density double")
+    @F.pandas_udf("found array<string>, density double")
     def known(texts: pd.Series) -> pd.DataFrame:
-        found = [sorted(place[f] for f in features(t) & place.keys()) for t in texts]
+        found = [sorted(features(t) & typical) for t in texts]
         return pd.DataFrame({"found": found, "density": [
             len(f) / (1 + len(_WORD.findall(t or ""))) for f, t in zip(found, texts, strict=True)]})
 
     known_rows = sample.select("toxic", known("text").alias("_k")).select("toxic", "_k.*")
     middle = known_rows.where("toxic > 0").agg(F.percentile_approx("density", 0.5)).first()[0]
     grade = F.when(F.col("toxic") <= 0, 0).when(F.col("density") <= middle, 1).otherwise(2)
-    weights, cuts = fit_ordinal(known_rows.select("found", grade.alias("grade")), len(names), 2)
+    weights, cuts = fit_ordinal(known_rows.select("found", grade.alias("grade")), names, 2)
     return SeverityModel({n: float(w) for n, w in zip(names, weights, strict=True) if w}, tuple(cuts))
 
 
 def severity(spark: SparkSession, model: SeverityModel, text: str = "text") -> Column:
     """Expected grade of a text column; a null text counts as empty."""
+    pass_few_rows(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.DoubleType())
