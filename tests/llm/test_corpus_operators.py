@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers, trainers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from refundguard.llm import (
     decontamination,
@@ -120,14 +121,29 @@ def test_copies_of_copies_share_the_classes_of_all_pairs(spark):
         assert [r.class_id for r in sorted(rows)] == expected
 
 
-def test_signatures_estimate_weighted_similarity():
-    rng = np.random.default_rng(3)
-    counts = rng.integers(0, 9, size=(2, 300))
-    text, shingle = np.nonzero(counts)
-    hashed = near_duplicates._mixed(shingle.astype(np.uint64) + np.uint64(1))
-    signs = near_duplicates.signatures(text, hashed, counts[text, shingle], 2)
-    expected = np.minimum(*counts).sum() / np.maximum(*counts).sum()
-    assert abs((signs[0] == signs[1]).mean() - expected) < 0.13
+@pytest.mark.parametrize(("one", "other"), [
+    ({"shared": (60, 1), "own": (40, 1)}, {"shared": (60, 1), "own": (40, 1)}),
+    ({"shared": (50, 1)}, {"shared": (50, 2)}),
+    ({"shared": (60, 2), "own": (15, 1)}, {"shared": (60, 2), "own": (15, 1)}),
+    ({"shared": (30, 7), "own": (10, 3)}, {"shared": (30, 4), "own": (5, 9)}),
+])
+def test_signatures_estimate_weighted_similarity(one, other):
+    """Over many pairs of bags, equal components are as frequent as the bags are alike."""
+    rng = np.random.default_rng(4)
+    pairs, equal = 60, []
+    for _ in range(pairs):
+        shared = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+        bags = []
+        for bag in (one, other):
+            codes = [shared[:bag["shared"][0]], rng.integers(0, 1 << 63, bag.get("own", (0, 0))[0], dtype=np.uint64)]
+            counts = np.repeat([bag["shared"][1], bag.get("own", (0, 0))[1]], [len(c) for c in codes])
+            bags.append((np.concatenate(codes), counts))
+        text = np.repeat([0, 1], [len(b[0]) for b in bags])
+        found = near_duplicates.signatures(text, *(np.concatenate(x) for x in zip(*bags, strict=True)), 2)
+        equal.append((found[0] == found[1]).mean())
+    total = lambda bag: sum(n * k for n, k in bag.values())
+    common = min(one["shared"][1], other["shared"][1]) * min(one["shared"][0], other["shared"][0])
+    assert np.mean(equal) == pytest.approx(common / (total(one) + total(other) - common), abs=0.03)
 
 
 def test_archives_keep_every_payload(spark):
@@ -177,16 +193,54 @@ def test_token_ids_round_trip():
         assert (token_files.unpack_ids(*token_files.pack_ids(ids), len(ids)) == ids).all()
 
 
-def test_words_are_encoded_as_in_whole_texts():
-    tokenizer = Tokenizer(models.BPE())
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    tokenizer.train_from_iterator(["a\n\n\nb  c\t\td the then"] * 20, trainers.BpeTrainer(
-        vocab_size=300, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+@pytest.fixture(scope="module")
+def tokenizer():
+    """A byte-level tokenizer of single bytes and a few merges."""
+    merges = [("t", "h"), ("th", "e"), ("Ġ", "the"), ("Ċ", "Ċ"), ("n", "\u0120"), (",", "."), ("Ã", "©")]
+    pieces = [*sorted(pre_tokenizers.ByteLevel.alphabet()), *("".join(m) for m in merges)]
+    made = Tokenizer(models.BPE({p: i for i, p in enumerate(pieces)}, merges))
+    made.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return made
+
+
+def test_words_are_encoded_as_in_whole_texts(tokenizer):
     encode = token_files.WordEncoder(tokenizer.to_str())
-    for text in ("a\tb\tc\n\n\nd", "a\u00a0b\u00a0c\n\n\nd", "a\tb  c", "the then\nthe a", " the", "the\n", "\n", ""):
+    rng = random.Random(3)
+    texts = ["a\tb\tc\n\n\nd", "a\u00a0b\u00a0c\n\n\nd", "a\tb  c", "the then\nthe a", " the", "the\n", "\n", "", "the,. don't"]
+    texts += ["".join(rng.choices("the, .\n'é½1½ßж", k=rng.randint(1, 15))) for _ in range(3_000)]
+    for text in texts:
         assert np.frombuffer(encode(text), dtype="<u4").tolist() == tokenizer.encode(text).ids, repr(text)
 
 
+def test_token_files_hold_every_text_in_order(spark, tokenizer, texts, tmp_path):
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    docs = documents(spark, texts)
+    encoded = [np.array([*tokenizer.encode(t or "").ids, token_files.END_ID], dtype="<u4") for t in texts]
+    starts = np.cumsum([len(e) for e in encoded]) - [len(e) for e in encoded]
+    expected = [(i, int(s), len(e), zlib.crc32(e.tobytes())) for i, (s, e) in enumerate(zip(starts, encoded, strict=True))]
+    index = token_files.encoded_index(spark, docs.repartition(5, "text"), str(tmp_path / "tokenizer.json"))
+    assert sorted(map(tuple, index.collect())) == expected
+    assert token_files.encoded_index(spark, docs.limit(0), str(tmp_path / "tokenizer.json")).count() == 0
+
+
+def test_pipeline_keeps_the_mixing_order(spark, sf0001, tokenizer, tmp_path, monkeypatch):
+    import corpus_pipeline
+    tokenizer.save(str(tmp_path / token_files.TOKENIZER))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    kept = []
+
+    def watched(spark, docs, folder):
+        # Rows in the order of their files, each read whole.
+        kept.extend(r.doc_id for path in sorted(docs.inputFiles()) for r in spark.read.parquet(path).coalesce(1).collect())
+        return corpus_pipeline.token_ids(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("token_files", watched)])
+    rows = corpus_pipeline.run(spark, sf0001).orderBy("start").collect()
+    assert len(kept) > 100 and kept != sorted(kept)
+    assert [r.doc_id for r in rows] == kept
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:], strict=False))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     texts = [sentence(rng, rng.randint(1, 30)) for _ in range(400)]
