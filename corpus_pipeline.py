@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each class of near-duplicates stays,
 documents with benchmark passages go, the sources are mixed to their target
-weights, and the result is written as token files.
+weights, and the result is written as token files in mixing order.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return token_files.encoded_index(spark, docs)
+    return token_files.encoded_index(spark, docs, keep_order=True)
 
 
 STAGES = [
