@@ -278,13 +278,62 @@ def test_benchmark_matches_are_whole(spark):
     ]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = documents(spark, texts)
-    match = decontamination.matcher(spark, bench)
-    found = {r.doc_id: r.m for r in docs.select("doc_id", match(docs["text"]).alias("m")).collect()}
+    found = {r.doc_id: r.m for r in decontamination.with_matches(spark, docs, bench, "m").collect()}
     assert (found[0].n_hit, found[0].item_ids, found[0].first_words, found[0].match_words) == (15, [0], [30], [15])
     assert [found[i].n_hit for i in range(1, 5)] == [0, 4, 0, 0]
     assert sorted(r.doc_id for r in decontamination.decontaminate(spark, docs, bench).collect()) == [1, 3, 4]
 
 
+def matches_of_all_pairs(text, items, window):
+    """Hit words, items, and the longest match from each place that no earlier one holds."""
+    found = decontamination.words(text)
+    hit, owners, spans, until = set(), set(), [], 0
+    tests = {i: ws for i, t in items if (ws := decontamination.words(t))}
+    for at in range(len(found)):
+        best = 0
+        for item, ws in tests.items():
+            for begin in range(len(ws)):
+                n = 0
+                while at + n < len(found) and begin + n < len(ws) and found[at + n] == ws[begin + n]:
+                    n += 1
+                if n >= min(window, len(ws)):
+                    owners.add(item)
+                    best = max(best, n)
+        hit.update(range(at, at + best))
+        if best and at + best > until:
+            spans.append((at, best))
+            until = at + best
+    return len(found), len(hit), sorted(owners), spans
+
+
+@pytest.mark.parametrize("block_bytes", [1_000_000, 60])
+def test_benchmark_matches_equal_all_pairs(spark, block_bytes):
+    rng = random.Random(12)
+    few = lambda n: " ".join(rng.choices("abc", k=n))
+    items = [(i, few(rng.randint(1, 14))) for i in range(12)] + [(12, ""), (13, None), (14, "a a a a a a a a")]
+    texts = [few(rng.randint(0, 40)) + rng.choice([" zz ", " "]) + few(9) for _ in range(60)] + [None, "", "c " * 30]
+    items = [(i, t) for i, t in items if not t or len(t.split()) > 3] + items[-1:]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, texts)
+    found = decontamination.with_matches(spark, docs, bench, "m", window=6, block_bytes=block_bytes).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        n_words, n_hit, owners, spans = matches_of_all_pairs(r.text, items, 6)
+        assert (r.m.n_words, r.m.n_hit, sorted(r.m.item_ids)) == (n_words, n_hit, owners)
+        if block_bytes > 60:
+            assert list(zip(r.m.first_words, r.m.match_words, strict=True)) == spans
+    free = decontamination.decontaminate(spark, docs, bench, block_bytes).count()
+    assert free == sum(matches_of_all_pairs(t, items, decontamination.WINDOW)[1] == 0 for t in texts)
+
+
+def test_repeated_words_take_linear_work():
+    tests = decontamination.TestSuffixes([(1, "again " * 100_000), (2, "again " * 50)], 10)
+    match = decontamination._match_shard([[b"again"] * 100_000, [b"again"] * 20], tests)
+    assert match["n_hit"].tolist() == [100_000, 20]
+    assert [list(i) for i in match["item_ids"]] == [[1, 2], [1, 2]]
+    assert [list(n) for n in match["match_words"]] == [[100_000], [20]]
+
+
 def test_severity_on_held_out_texts(spark):
     # Insults and labels made up for the test.
     rng = random.Random(6)
