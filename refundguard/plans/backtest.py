@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Iterable
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundguard.config import COLLATERAL, KEY, LABEL, PAID, REFUNDED, RISK, VENDOR, FeatureConfig, ModelConfig
+from refundguard.config import COLLATERAL, KEY, LABEL, PAID, REFUNDED, RISK, VENDOR, FeatureConfig, ModelConfig, PolicyConfig
 from refundguard.functions.arithmetic import guarded_ratio
-from refundguard.operators import evaluation, model as classifier, policy, timeline
+from refundguard.functions.policy import collateral
+from refundguard.operators import calibration as risk_curve, evaluation, model as classifier, policy, timeline
 from refundguard.plans.modeling import TrainedRun, train_on, train_risk_model
 from refundguard.plans.tables import TableFolder
 from refundguard.plans.training import scoring_frame
@@ -74,6 +78,64 @@ def _quality(name: str, run: TrainedRun, ledger: DataFrame, accounts: DataFrame,
         "roc_auc", *[refunds.select(m).scalar().alias(m) for m in ("precision", "recall", "f1_score")])
 
 
+def calibrated_refund_risk(spark: SparkSession, data_dir: str, saved_cutoff: dt.datetime = dt.datetime(2023, 7, 1),
+                           cutoff: dt.datetime = dt.datetime(2024, 1, 1),
+                           as_of: dt.datetime = dt.datetime(2024, 7, 1), config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Risk as the model gives it and as a probability, beside the refunds after ``as_of``.
+
+    The model has seen the ledger up to ``cutoff``. Its calibration is learned from
+    the refunds between ``cutoff`` and ``as_of`` and saved with it; both are then
+    loaded to score the vendors as of ``as_of``.
+    """
+    tables = TableFolder(spark, data_dir)
+    ledger, accounts = tables.ledger(), tables.accounts()
+    saved = train_before(ledger, accounts, saved_cutoff, cutoff, config).saved
+
+    def scored(end: dt.datetime, truth: DataFrame) -> DataFrame:
+        model, manifest = saved.load(spark)
+        rows = scoring_frame(ledger, accounts, manifest, as_of=end).join(truth, VENDOR)
+        return classifier.score(model, rows).select(VENDOR, LABEL, RISK)
+
+    between = timeline.refund_labels(timeline.history(ledger, as_of), cutoff)
+    risk_curve.fit(scored(cutoff, between)).write().save(f"{saved.path}/calibration")
+    curve = IsotonicRegressionModel.load(f"{saved.path}/calibration")
+    return risk_curve.calibrate(curve, scored(as_of, timeline.refund_labels(ledger, as_of)))
+
+
+# Settings to choose the collateral policy from.
+POLICIES = tuple(PolicyConfig(threshold=t, weight_min=low, weight_max=high)
+                 for t, low, high in itertools.product((0.3, 0.4, 0.5), (0.1, 0.3, 0.5), (0.7, 0.9, 1.0)))
+
+
+def compare_policies(scored: DataFrame, policies: Iterable[PolicyConfig] = POLICIES) -> DataFrame:
+    """What each policy would have held, and which later refunds it would have left
+    uncovered.
+
+    ``scored`` has risk, historical rate and later payments, as the back-test
+    returns them. A vendor counts once, with the highest collateral of its rows.
+    One shuffle by vendor serves all policies.
+    """
+    policies = tuple(policies)
+    later = ("later_paid_usd", "later_refunded_usd", "later_refund_rate")
+    vendors = scored.where(F.col("later_paid_usd").isNotNull()).groupBy(VENDOR).agg(
+        *[F.max(c).alias(c) for c in later],
+        F.array(*[F.max(collateral(F.col(RISK), F.col("historical_rate"), p)) for p in policies]).alias("held"))
+    settings = F.array(*[F.struct(
+        F.lit(p.threshold).alias("min_prob_threshold"), F.lit(p.weight_min).alias("weight_pred_min"),
+        F.lit(p.weight_max).alias("weight_pred_max"), F.col("held")[i].alias("c")) for i, p in enumerate(policies)])
+    each = vendors.select(*later, F.explode(settings).alias("p")).select(*later, "p.*")
+    held = F.col("c") * F.col("later_paid_usd")
+    return each.groupBy("min_prob_threshold", "weight_pred_min", "weight_pred_max").agg(
+        F.count("*").alias("n_vendors"), F.avg("c").alias("mean_collateral_pct"), F.sum(held).alias("held_usd"),
+        F.sum(F.greatest(F.col("later_refunded_usd") - held, F.lit(0.0))).alias("uncovered_usd"),
+        F.avg((F.col("later_refund_rate") <= F.col("c")).cast("double")).alias("covered_share"))
+
+
+def collateral_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back-test's vendors under each of ``POLICIES``."""
+    return compare_policies(collateral_backtest(spark, data_dir))
+
+
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Mean predicted risk and observed refund share in ``bands`` equal ranges
     of risk, empty ones included; the last range includes 1."""
