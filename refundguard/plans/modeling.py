@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundguard.config import COLLATERAL, COMPACT, LABEL, RISK, TRAINING, VENDOR, FeatureConfig, ModelConfig, PolicyConfig
-from refundguard.operators import encoding, evaluation, importance, model as classifier, policy
+from refundguard.operators import drift, encoding, evaluation, importance, model as classifier, policy
 from refundguard.operators.encoding import Manifest
 from refundguard.plans.evaluation import labelled_vendors
 from refundguard.plans.scoring import recommend_for
@@ -93,6 +93,8 @@ def train_on(ledger: DataFrame, accounts: DataFrame, folder: str,
     fitted = classifier.fit(train_rows, manifest, config)
     saved = classifier.SavedModel(f"{folder}/saved")
     saved.save(spark, fitted, manifest)
+    # Later scoring runs compare their inputs with these.
+    write_table(drift.distributions(table, features), f"{saved.path}/distributions")
     run = TrainedRun(folder, table, fitted, manifest, saved)
     _report(run)
     return run
