@@ -2,7 +2,9 @@
 
 A payment counts from right after its time until ``days`` later, so a vendor's
 recent sums change only at these two instants of each payment. Running totals
-over the changes give the sums at every instant.
+over the changes give the sums at every instant. They start anew each month, with
+the payments that still count then, so that no task has to hold all payments of a
+very active vendor.
 """
 
 from __future__ import annotations
@@ -25,21 +27,6 @@ def sums_by_instant(ledger: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(amount), F.lit(0)).cast(_MONEY).alias(name) for amount, name in ((PAID, "paid"), (REFUNDED, "refunded"))])
 
 
-def running_totals(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """``rows`` with each of ``names`` summed up to the row's time ``at``, per vendor.
-
-    Months are summed first, and each month's rows on top of the months before,
-    so that no task has to hold all rows of a very active vendor.
-    """
-    rows = rows.withColumn("_month", F.year("at") * 12 + F.month("at"))
-    months = Window.partitionBy(VENDOR).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = rows.groupBy(VENDOR, "_month").agg(*[F.sum(n).alias(n) for n in names]).select(
-        VENDOR, "_month", *[F.coalesce(F.sum(n).over(months), F.lit(0)).alias(f"_before_{n}") for n in names])
-    inside = Window.partitionBy(VENDOR, "_month").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(earlier, [VENDOR, "_month"]).withColumns(
-        {n: F.sum(n).over(inside) + F.col(f"_before_{n}") for n in names}).drop("_month", *[f"_before_{n}" for n in names])
-
-
 def _exceeds(limit: float) -> Column:
     """Whether refunds are above ``limit`` times the payments, without rounding;
     payments of 0 count as 1."""
@@ -59,16 +46,31 @@ def refund_alerts(sums: DataFrame, days: int = 30, limit: float = 0.50, min_tran
     """
     latest = sums.select(F.max(TS)).scalar()
     leaves = F.col(TS) + F.make_dt_interval(F.lit(days))
-    change = lambda at, sign: F.struct(at.alias("at"), *[(F.col(n) * sign).cast("bigint" if n == "n" else _MONEY).alias(n) for n in _SUMS])
+    first_day = lambda at: F.trunc(at.cast("date"), "month")
+    change = lambda at, month, sign: F.struct(
+        month.alias("month"), at.alias("at"), *[(F.col(n) * sign).cast("bigint" if n == "n" else _MONEY).alias(n) for n in _SUMS])
+    enters = F.transform(F.sequence(first_day(F.col(TS)), first_day(leaves), F.expr("INTERVAL 1 MONTH")),
+                         lambda month: change(F.greatest(F.col(TS), month.cast("timestamp_ntz")), month, 1))
     changes = sums.where(F.col(KEY).isNotNull()).select(
-        F.col(KEY).alias(VENDOR), F.explode(F.array(change(F.col(TS), 1), change(leaves, -1))).alias("c")).select(VENDOR, "c.*")
-    steps = changes.where(F.col("at") < latest).groupBy(VENDOR, "at").agg(*[F.sum(n).alias(n) for n in _SUMS])
-    states = running_totals(steps, _SUMS).select(
-        VENDOR, "at", guarded_ratio(F.col("refunded"), F.col("paid")).alias("rate"),
-        ((F.col("n") < min_transactions) | ~_exceeds(limit)).cast("int").alias("quiet"))
-    # An alert is what lies between two quiet states; the second one ends it.
-    numbered = running_totals(states.withColumn("nth", F.col("quiet")), ("nth",))
-    on = F.col("quiet") == 0
-    return numbered.groupBy(VENDOR, (F.col("nth") - F.col("quiet")).alias("nth")).agg(
-        F.min(F.when(on, F.col("at"))).alias("started_at"), F.max(F.when(~on, F.col("at"))).alias("ended_at"),
-        F.max(F.when(on, F.col("rate"))).alias("peak_refund_rate")).where("started_at IS NOT NULL").drop("nth")
+        F.col(KEY).alias(VENDOR), F.explode(F.concat(enters, F.array(change(leaves, first_day(leaves), -1)))).alias("c")).select(VENDOR, "c.*")
+    steps = changes.where(F.col("at") < latest).repartition(VENDOR, "month").groupBy(VENDOR, "month", "at").agg(
+        *[F.sum(n).alias(n) for n in _SUMS])
+    by_time = Window.partitionBy(VENDOR, "month").orderBy("at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    states = steps.withColumns({n: F.sum(n).over(so_far) for n in _SUMS}).select(
+        VENDOR, "month", "at", guarded_ratio(F.col("refunded"), F.col("paid")).alias("rate"),
+        ((F.col("n") >= min_transactions) & _exceeds(limit)).alias("on"))
+    # Within a month: each alert with the quiet state that ends it, and a quiet
+    # first state, which ends an alert of the month before.
+    on, begins = F.col("on"), lambda before: (F.col("on") & ~F.coalesce(before, F.lit(False))).cast("int")
+    parts = states.withColumn("was_on", F.lag("on").over(by_time)) \
+        .withColumn("nth", F.sum(begins(F.col("was_on"))).over(so_far)) \
+        .where(on | F.coalesce("was_on", F.lit(True))).groupBy(VENDOR, "month", "nth").agg(
+            F.min(F.when(on, F.col("at"))).alias("started_at"), F.min(F.when(~on, F.col("at"))).alias("ended_at"),
+            F.max(F.when(on, F.col("rate"))).alias("peak_refund_rate"), F.max("on").alias("on"))
+    # An alert that no state of its month ends goes on in the next.
+    in_order = Window.partitionBy(VENDOR).orderBy("month", "nth")
+    return parts.withColumn("goes_on", F.lag(on & F.col("ended_at").isNull()).over(in_order)) \
+        .withColumn("nth", F.sum(begins(F.col("goes_on"))).over(in_order)).groupBy(VENDOR, "nth").agg(
+            F.min("started_at").alias("started_at"), F.min("ended_at").alias("ended_at"),
+            F.max("peak_refund_rate").alias("peak_refund_rate")).where("started_at IS NOT NULL").drop("nth")

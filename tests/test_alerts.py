@@ -77,3 +77,10 @@ def test_order_batches_and_restarts_change_nothing(spark):
 
 def test_no_payments_no_alerts(spark):
     assert refund_alerts(sums_by_instant(spark.createDataFrame([], LEDGER_DDL))).count() == 0
+
+
+def test_payments_are_read_and_shuffled_once(spark):
+    found = refund_alerts(sums_by_instant(spark.createDataFrame(ledger_rows(), LEDGER_DDL)).checkpoint())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the payments, and one of the few parts of alerts.
+    assert plan.count("Exchange hashpartitioning") == 2
