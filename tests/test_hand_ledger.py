@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from refundguard.config import FeatureConfig
@@ -123,3 +125,12 @@ def test_cutoff_literal_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows == {1: 3, 2: 0, 3: 1}
+
+
+def test_rows_outside_a_window_leave_its_sums_alone(spark, capsys):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    transaction_features(hand_ledger(spark), DEFAULTS).explain("extended")
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # Two amounts in the recent window and in each of the three trailing spans.
+    assert len(re.findall(r"sum\((?:payment_amount|amount_refunded)#\d+\) FILTER", plan)) == 2 * 4
