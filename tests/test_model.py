@@ -7,6 +7,9 @@ from refundguard.config import ModelConfig
 from refundguard.operators import evaluation, model as classifier
 from refundguard.operators.encoding import Manifest
 from refundguard.plans import modeling
+from refundguard.plans.evaluation import labelled_vendors
+from refundguard.session import work_dir
+from tests.ledgers import ACCOUNT_DDL, LEDGER_DDL
 
 QUICK = ModelConfig(max_iter=15)
 
@@ -73,3 +76,26 @@ def test_row_order_does_not_change_the_fit(spark):
     other = classifier.fit(rows.repartition(5).orderBy(F.desc("x")), manifest, config)
     both = classifier.score(other, classifier.score(one, rows, "a"), "b")
     assert both.where("abs(a - b) > 1e-9").count() == 0
+
+
+@pytest.mark.slow
+def test_training_reads_the_ledger_once_for_each_of_its_sums(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    # Made up for the test: 200 vendors, each with a payment before and one after the cutoff.
+    made_up = spark.range(400).selectExpr(
+        "id % 200 AS company_id", "id AS ff_id",
+        "IF(id < 200, TIMESTAMP_NTZ'2023-06-01', TIMESTAMP_NTZ'2024-06-01') AS transaction_on",
+        "CAST(id AS DECIMAL(18,2)) AS payment_amount", "CAST(id % 2 AS DECIMAL(18,2)) AS amount_refunded", "0 AS is_dispute")
+    accounts = spark.createDataFrame([], ACCOUNT_DDL)
+    run = modeling.train_on(made_up.mapInPandas(counted, LEDGER_DDL), accounts, work_dir(spark, "refund_model"),
+                            config=ModelConfig(max_iter=1, max_depth=1, partitions=2))
+    # Features, the end of the history, and labels.
+    assert read.value == 3 * 400
+    split = spark.read.parquet(f"{run.folder}/split").select("COMPANY_ID", "refund_flag")
+    assert sorted(split.collect()) == sorted(labelled_vendors(made_up).select("COMPANY_ID", "refund_flag").collect())
