@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +62,12 @@ def retrain_comparison(spark: SparkSession, data_dir: str, saved_cutoff: dt.date
     its own and loaded from there."""
     tables = TableFolder(spark, data_dir)
     ledger, accounts = tables.ledger(), tables.accounts()
-    runs = {"saved": train_before(ledger, accounts, saved_cutoff, cutoff, config),
-            "retrained": train_before(ledger, accounts, cutoff, as_of, config)}
+    spans = {"saved": (saved_cutoff, cutoff), "retrained": (cutoff, as_of)}
+    # Trees grow level by level. Cores that wait for a level's end work on the other model.
+    with ThreadPoolExecutor(len(spans)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(train_before), ledger, accounts, *span, config)
+                   for name, span in spans.items()}
+        runs = {name: run.result() for name, run in started.items()}
     truth = timeline.refund_labels(ledger, as_of)
     older, newer = (_quality(name, run, ledger, accounts, truth, as_of) for name, run in runs.items())
     return older.unionByName(newer)

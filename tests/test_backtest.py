@@ -1,10 +1,12 @@
 """Later refunds, calibration bands and changed recommendations on small made-up rows."""
 
 import datetime as dt
+import threading
 
 import pytest
 
 from refundguard.config import ModelConfig
+from refundguard.plans import backtest
 from refundguard.plans.backtest import calibration, later_refunds, retrain_comparison
 from refundguard.plans.modeling import recommendation_changes
 
@@ -33,6 +35,20 @@ def test_changes_compare_the_highest_rows(spark):
     assert rows[4].previous_collateral_pct is None and rows[1].previous_refund_risk == 0.6
 
 
+def test_both_models_train_at_the_same_time(spark, sf001, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def wait_for_the_other(ledger, accounts, cutoff, end, config):
+        both.wait()
+        return cutoff, end
+
+    monkeypatch.setattr(backtest, "train_before", wait_for_the_other)
+    monkeypatch.setattr(backtest, "_quality", lambda name, run, *_: spark.createDataFrame(
+        [(name, *run)], "model string, cutoff timestamp_ntz, end timestamp_ntz"))
+    old, middle, new = (dt.datetime(*day) for day in ((2023, 7, 1), (2024, 1, 1), (2024, 7, 1)))
+    assert list(map(tuple, retrain_comparison(spark, sf001).collect())) == [("saved", old, middle), ("retrained", middle, new)]
+
+
 @pytest.mark.slow
 def test_both_models_score_the_same_rows(spark, sf001):
     saved, retrained = retrain_comparison(spark, sf001, config=ModelConfig(max_iter=2, max_depth=3)).collect()
