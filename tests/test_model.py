@@ -99,3 +99,21 @@ def test_training_reads_the_ledger_once_for_each_of_its_sums(spark):
     assert read.value == 3 * 400
     split = spark.read.parquet(f"{run.folder}/split").select("COMPANY_ID", "refund_flag")
     assert sorted(split.collect()) == sorted(labelled_vendors(made_up).select("COMPANY_ID", "refund_flag").collect())
+
+
+def counting(rows, read):
+    """``rows``, each counted in ``read`` whenever it is made."""
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    return rows.mapInPandas(counted, rows.schema)
+
+
+@pytest.mark.slow
+def test_a_fit_goes_through_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    manifest = Manifest(((1, "COMPANY_ID", "key", None, None), (2, "x", "transaction", None, None)))
+    made_up = spark.range(300).selectExpr("id AS COMPANY_ID", "id % 7 AS x", "CAST(id % 2 AS INT) AS refund_flag")
+    classifier.fit(classifier.with_weights(counting(made_up, read), 2.0), manifest, ModelConfig(max_iter=2, partitions=2))
+    assert read.value == 300
