@@ -25,7 +25,12 @@ def fit(scored: DataFrame, steps: int = 1000) -> IsotonicRegressionModel:
     known = scored.where(F.col(RISK).isNotNull() & F.col(LABEL).isNotNull())
     points = known.groupBy(F.least(F.floor(F.col(RISK) * steps), F.lit(steps - 1)).alias("step")).agg(
         F.avg(RISK).alias("risk"), F.avg(F.col(LABEL).cast("double")).alias("share"), F.count("*").cast("double").alias("vendors"))
-    return IsotonicRegression(featuresCol="risk", labelCol="share", weightCol="vendors", predictionCol=CALIBRATED).fit(points)
+    # The fit asks for its input twice, and would score all vendors each time.
+    points.persist()
+    try:
+        return IsotonicRegression(featuresCol="risk", labelCol="share", weightCol="vendors", predictionCol=CALIBRATED).fit(points)
+    finally:
+        points.unpersist()
 
 
 def calibrate(curve: IsotonicRegressionModel, scored: DataFrame) -> DataFrame:

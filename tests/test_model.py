@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refundguard.config import ModelConfig
-from refundguard.operators import evaluation, model as classifier
+from refundguard.operators import calibration, evaluation, model as classifier
 from refundguard.operators.encoding import Manifest
 from refundguard.plans import modeling
 from refundguard.plans.evaluation import labelled_vendors
@@ -117,3 +117,10 @@ def test_a_fit_goes_through_its_input_once(spark):
     made_up = spark.range(300).selectExpr("id AS COMPANY_ID", "id % 7 AS x", "CAST(id % 2 AS INT) AS refund_flag")
     classifier.fit(classifier.with_weights(counting(made_up, read), 2.0), manifest, ModelConfig(max_iter=2, partitions=2))
     assert read.value == 300
+
+
+def test_a_calibration_goes_through_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    made_up = spark.range(300).selectExpr("id / 300D AS predicted_refund_risk", "CAST(id % 2 AS INT) AS refund_flag")
+    calibration.fit(counting(made_up, read))
+    assert read.value == 300
