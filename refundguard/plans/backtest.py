@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundguard.config import COLLATERAL, KEY, LABEL, PAID, REFUNDED, RISK, VENDOR, FeatureConfig, ModelConfig, PolicyConfig
-from refundguard.functions.arithmetic import guarded_ratio
+from refundguard.functions.arithmetic import amount_sum, guarded_ratio, with_amount_parts
 from refundguard.functions.policy import collateral
 from refundguard.operators import calibration as risk_curve, evaluation, model as classifier, policy, timeline
 from refundguard.plans.modeling import TrainedRun, train_on, train_risk_model
@@ -31,8 +31,9 @@ def train_before(ledger: DataFrame, accounts: DataFrame, cutoff: dt.datetime, en
 
 def later_refunds(ledger: DataFrame, since: dt.datetime) -> DataFrame:
     """What each vendor was paid and refunded from ``since`` on, and the ratio."""
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("double")
-    sums = timeline.future(ledger, since).groupBy(F.col(KEY).alias(VENDOR)).agg(
+    rows = with_amount_parts(timeline.future(ledger, since), PAID, REFUNDED)
+    total = lambda c: F.coalesce(amount_sum(rows, c), F.lit(0)).cast("double")
+    sums = rows.groupBy(F.col(KEY).alias(VENDOR)).agg(
         total(PAID).alias("later_paid_usd"), total(REFUNDED).alias("later_refunded_usd"))
     return sums.withColumn("later_refund_rate", guarded_ratio(F.col("later_refunded_usd"), F.col("later_paid_usd")))
 
